@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def normalize_place_text(label: str | None) -> str | None:
@@ -23,7 +24,7 @@ def normalize_place_text(label: str | None) -> str | None:
     return unicodedata.normalize("NFC", label).strip().casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_place_udf(labels: pd.Series) -> pd.Series:
     return labels.map(normalize_place_text, na_action="ignore")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time (timestamps carry no offset),
 # adaptive execution for runtime partition coalescing and skew splitting.
@@ -37,15 +37,32 @@ def build_session(app: str = "stratus", master: str | None = None, extra: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Raises when none is set: intermediate results must go to storage every
-    executor can reach, never to a machine-local folder.
+    On a cluster it must be set (``spark.checkpoint.dir``): intermediate
+    results go to storage every executor can reach. Only a local-mode session
+    without one gets a fresh temporary folder, since there the machine is
+    the whole cluster.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d
+    if not sc.master.startswith("local"):
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="stratus-checkpoints-")
+    sc.setCheckpointDir(d)
     return d
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/stratus-work/{name}-{uuid.uuid4().hex[:12]}"
