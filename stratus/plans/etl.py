@@ -37,12 +37,16 @@ def keyed_records(obs: DataFrame) -> DataFrame:
     return obs.withColumn("station_id", station_key("station_id"))
 
 
-def weather_etl(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Clean, labelled documents: one row per (station key, time text), first landed wins."""
-    recs = keyed_records(obs).select("station_id", "rec_id", *[f for f in RAW_FIELDS if f in obs.columns])
+def weather_etl(obs: DataFrame, stations: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean, labelled documents: one row per (station key, time text), first landed wins.
+
+    ``carry`` names record columns (such as ``batch``) to keep from the
+    surviving record, after the document columns.
+    """
+    recs = keyed_records(obs).select("station_id", "rec_id", *carry, *[f for f in RAW_FIELDS if f in obs.columns])
     kept = deduplicate(recs, ["station_id", "time"], ["rec_id"]).drop("rec_id")
     cleaned = kept.transform(clean_measurements).transform(rename_columns)
-    return tag_from_registry(cleaned, stations, keyed=True).select(*ETL_COLUMNS)
+    return tag_from_registry(cleaned, stations, keyed=True).select(*ETL_COLUMNS, *carry)
 
 
 def clean_hourly_series(obs: DataFrame) -> DataFrame:

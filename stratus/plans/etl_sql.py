@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from stratus.plans.records_sql import CAST_FIELDS, CLEAN_FIELDS, OBS_TIME, STATION_KEY
 
-WEATHER_ETL_SQL = f"""
+def weather_etl_sql(source: str = "hourly_obs", carry: tuple[str, ...] = ()) -> str:
+    """The ETL over the records of ``source``, keeping ``carry`` columns of the survivor first."""
+    kept = "".join(f"{c}, " for c in carry)
+    out = "".join(f"c.{c}, " for c in carry)
+    return f"""
 WITH d AS (
-  SELECT {STATION_KEY} AS station_id, rec_id, {CAST_FIELDS} FROM hourly_obs
+  SELECT {STATION_KEY} AS station_id, rec_id, {kept}{CAST_FIELDS} FROM {source}
   QUALIFY row_number() OVER (PARTITION BY {STATION_KEY}, time ORDER BY rec_id) = 1)
-SELECT c.station_id, c.timestamp, c.temperature, c.dewPoint, c.relativeHumidity, c.precipitation,
+SELECT {out}c.station_id, c.timestamp, c.temperature, c.dewPoint, c.relativeHumidity, c.precipitation,
   c.snowDepth, c.windDirection, c.windSpeed, c.peakWindGust, c.pressure, c.sunshine, c.weatherCondition,
   s.name AS climateStation
-FROM (SELECT station_id, {CLEAN_FIELDS} FROM d) c LEFT JOIN station_meta s ON c.station_id = s.station_id"""
+FROM (SELECT {kept}station_id, {CLEAN_FIELDS} FROM d) c LEFT JOIN station_meta s ON c.station_id = s.station_id"""
+
+
+WEATHER_ETL_SQL = weather_etl_sql()
 
 CLEAN_HOURLY_SERIES_SQL = f"""
 WITH d AS (

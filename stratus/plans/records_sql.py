@@ -14,15 +14,20 @@ STATION_KEY = "upper(trim(station_id))"
 
 # Observation time text to a UTC instant: strict shape check, then date-time,
 # fraction and offset applied by arithmetic.
-OBS_TIME = r"""CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-  THEN try_strptime(replace(substr(time, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
-     + to_microseconds(CASE WHEN regexp_extract(time, '\.(\d{1,6})', 1) = '' THEN 0
-                            ELSE CAST(rpad(regexp_extract(time, '\.(\d{1,6})', 1), 6, '0') AS BIGINT) END)
-     - to_minutes(CASE WHEN regexp_extract(time, '([+-]\d{2}:\d{2})$', 1) = '' THEN 0
-                       ELSE (CASE WHEN regexp_extract(time, '([+-])\d{2}:\d{2}$', 1) = '-' THEN -1 ELSE 1 END)
-                            * (CAST(regexp_extract(time, '[+-](\d{2}):\d{2}$', 1) AS INTEGER) * 60
-                               + CAST(regexp_extract(time, '[+-]\d{2}:(\d{2})$', 1) AS INTEGER)) END)
-END"""
+def obs_time_sql(c: str = "time") -> str:
+    """SQL reading the observation time text ``c`` as a UTC instant."""
+    return r"""CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+  THEN try_strptime(replace(substr({c}, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+     + to_microseconds(CASE WHEN regexp_extract({c}, '\.(\d{{1,6}})', 1) = '' THEN 0
+                            ELSE CAST(rpad(regexp_extract({c}, '\.(\d{{1,6}})', 1), 6, '0') AS BIGINT) END)
+     - to_minutes(CASE WHEN regexp_extract({c}, '([+-]\d{{2}}:\d{{2}})$', 1) = '' THEN 0
+                       ELSE (CASE WHEN regexp_extract({c}, '([+-])\d{{2}}:\d{{2}}$', 1) = '-' THEN -1 ELSE 1 END)
+                            * (CAST(regexp_extract({c}, '[+-](\d{{2}}):\d{{2}}$', 1) AS INTEGER) * 60
+                               + CAST(regexp_extract({c}, '[+-]\d{{2}}:(\d{{2}})$', 1) AS INTEGER)) END)
+END""".format(c=c)
+
+
+OBS_TIME = obs_time_sql("time")
 
 
 def _int(c: str) -> str:

@@ -66,3 +66,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/stratus-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_parallelism(spark: SparkSession) -> int:
+    """Partition count for shuffles that feed partitioned file writes.
+
+    An explicit count keeps adaptive execution from merging the shuffle into
+    very few tasks, which would make a few tasks write every folder.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
