@@ -118,7 +118,7 @@ SELECT rec_id, batch, station_id, time AS timestamp, temp AS temperature, dwpt A
 FROM hourly_obs"""
 
 
-def _lists() -> tuple[str, str]:
+def rule_lists() -> tuple[str, str]:
     nulls = ", ".join(f"CASE WHEN {n} IS NULL THEN '{n}' END" for n, _, _ in _RULES)
     bad = ", ".join(f"CASE WHEN {n} IS NOT NULL AND NOT ({_ok(n, lo, hi)}) THEN '{n}' END" for n, lo, hi in _RULES)
     return (f"list_filter([{nulls}], lambda x: x IS NOT NULL)", f"list_filter([{bad}], lambda x: x IS NOT NULL)")
@@ -126,7 +126,7 @@ def _lists() -> tuple[str, str]:
 
 INVALID_RECORDS_SQL = f"""
 SELECT rec_id, null_columns, out_of_range_columns FROM (
-  SELECT rec_id, {_lists()[0]} AS null_columns, {_lists()[1]} AS out_of_range_columns
+  SELECT rec_id, {rule_lists()[0]} AS null_columns, {rule_lists()[1]} AS out_of_range_columns
   FROM ({CAST_RECORDS_SQL}))
 WHERE len(null_columns) > 0 OR len(out_of_range_columns) > 0"""
 
