@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Accepted spellings: date, 'T' or one space, time, optional 1-6 digit fraction,
 # optional 'Z' or +HH:MM / -HH:MM offset. No surrounding blanks.
 OBS_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
+
+
 _FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -17,11 +18,14 @@ def parse_obs_time(text: Column | str) -> Column:
 
     Text without a zone is read as UTC; an offset is subtracted
     (``2024-03-01T14:00:00+09:00`` is 05:00 UTC). Junk, impossible dates and
-    times (Feb 30, hour 24) give NULL instead of an error.
+    times (Feb 30, hour 24) give NULL instead of an error. The shape is
+    checked by one regular expression; the zone is then found by plain
+    character tests, since a checked text ends in a digit, ``Z`` or an offset.
     """
     t = F.col(text) if isinstance(text, str) else text
-    iso = F.regexp_replace(t, " ", "T")
-    zoned = F.when(t.rlike(_ZONED), iso).otherwise(F.concat(iso, F.lit("Z")))
+    iso = F.translate(t, " ", "T")
+    has_zone = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, iso).otherwise(F.concat(iso, F.lit("Z")))
     return F.when(t.rlike(OBS_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(_FORMAT)))
 
 

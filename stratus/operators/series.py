@@ -361,22 +361,23 @@ def _station_span(series: DataFrame) -> DataFrame:
 def hourly_regular_grid(series: DataFrame) -> DataFrame:
     """Every whole hour of each station's span, marking which ones the series holds.
 
-    The grid is generated per station-day (at most 24 hours per generated
-    row), so a long record spreads over many tasks.
+    Built from the observed hours themselves: each observed hour emits its own
+    row and the missing hours up to the next observed one, so the grid needs
+    no join and no shuffle of the generated rows. Several instants in one hour
+    count once, with the earliest instant's values.
     """
-    span = _station_span(series)
-    days = span.select("station_id", "h0", "h1",
-                       F.explode(F.sequence(F.floor(F.col("h0") / 24), F.floor(F.col("h1") / 24))).alias("d"))
-    hours = days.select("station_id", F.explode(F.sequence(
-        F.greatest(F.col("d") * 24, F.col("h0")), F.least(F.col("d") * 24 + 23, F.col("h1")))).alias("h"))
     obs = (series.select("station_id", epoch_hours("obs_time").alias("h"), "obs_time",
                          "temperature", "precipitation", "pressure")
            .groupBy("station_id", "h").agg(F.min_by(F.struct("temperature", "precipitation", "pressure"),
                                                     "obs_time").alias("v")))
-    j = hours.join(obs, ["station_id", "h"], "left")
-    return j.select("station_id", hours_to_timestamp("h").alias("obs_time"), F.col("v").isNotNull().alias("present"),
-                    F.col("v.temperature").alias("temperature"), F.col("v.precipitation").alias("precipitation"),
-                    F.col("v.pressure").alias("pressure"))
+    w = Window.partitionBy("station_id").orderBy("h")
+    nxt = obs.withColumn("next_h", F.coalesce(F.lead("h").over(w), F.col("h") + 1))
+    grid = nxt.select("station_id", "h", "v", F.explode(F.sequence(F.col("h"), F.col("next_h") - 1)).alias("g"))
+    here = F.col("g") == F.col("h")
+    return grid.select("station_id", hours_to_timestamp("g").alias("obs_time"), here.alias("present"),
+                       F.when(here, F.col("v.temperature")).alias("temperature"),
+                       F.when(here, F.col("v.precipitation")).alias("precipitation"),
+                       F.when(here, F.col("v.pressure")).alias("pressure"))
 
 
 def hourly_completeness(series: DataFrame) -> DataFrame:

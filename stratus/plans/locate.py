@@ -54,17 +54,24 @@ def extract_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of each usable request's whole window hours the nearest station's clean series holds."""
+    """Share of each usable request's whole window hours the nearest station's clean series holds.
+
+    Window hours are matched to the series by (station, hour) after spreading
+    each window over its UTC day buckets, as record extraction does.
+    """
     win = rq.served_windows(_t(spark, base_dir, "fetch_requests"), _t(spark, base_dir, "station_meta"))
     h0 = F.ceil(F.unix_micros("window_start") / F.lit(HOUR_US))
     h1 = F.floor(F.unix_micros("window_end") / F.lit(HOUR_US))
     win = win.withColumn("expected_hours", F.greatest(h1 - h0 + 1, F.lit(0)).cast("long"))
     series = clean_hourly_series(_t(spark, base_dir, "hourly_obs"))
     on_hour = (series.where(F.unix_micros("obs_time") % F.lit(HOUR_US) == 0)
-               .select("station_id", F.col("obs_time").cast("string").alias("time"), "obs_time"))
-    # whole-hour rows, matched to windows by station and day bucket
-    hits = (rq.records_in_windows(win.select("request_id", "station_id", "window_start", "window_end"),
-                                  on_hour.withColumn("time", F.date_format("obs_time", "yyyy-MM-dd HH:mm:ss")))
+               .select(F.col("station_id").alias("__st"), F.col("obs_time").alias("__t"),
+                       F.floor(F.unix_micros("obs_time") / F.lit(rq.DAY_US)).alias("__day")))
+    days = win.select("request_id", "station_id", "window_start", "window_end",
+                      F.explode(F.sequence(F.floor(F.unix_micros("window_start") / F.lit(rq.DAY_US)),
+                                           F.floor(F.unix_micros("window_end") / F.lit(rq.DAY_US)))).alias("__day"))
+    hits = (days.join(on_hour, (days["station_id"] == on_hour["__st"]) & (days["__day"] == on_hour["__day"]))
+            .where(F.col("__t").between(F.col("window_start"), F.col("window_end")))
             .groupBy("request_id").agg(F.count(F.lit(1)).alias("observed_hours")))
     out = win.join(hits, "request_id", "left").fillna(0, ["observed_hours"])
     return out.select("request_id", "station_id", "distance_km", "expected_hours",
