@@ -4,11 +4,12 @@ Inputs carry ``station_id``, ``obs_time`` and the cleaned measurement columns.
 Aggregations group by station and a calendar unit, so partial aggregation
 collapses a busy station's rows before the shuffle. Operators that need a
 row's neighbour in time use an equi-join on the exact offset instant when the
-rule names a fixed offset (spikes, tendency), a day-bucketed window with a
-one-day halo for trailing sums, and a per-station window only where the rule
-is about consecutive rows of the whole record (runs and gaps). A station's
-clean series holds one row per instant, so those windows are bounded by the
-length of its record, not by how many copies were landed.
+rule names a fixed offset (spikes, tendency, short gaps), a day-bucketed
+window with a one-day halo for trailing sums, and the two-level scheme of
+:mod:`stratus.operators.sequence` for runs and gaps of any length, so no task
+ever holds a whole station's record. Windows over a whole station appear only
+on per-day or pre-aggregated rows, or as top-k filters that Spark limits
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.timeparse import epoch_hours, hours_to_timestamp
+from stratus.operators.sequence import with_neighbour, with_run_id
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -258,31 +260,26 @@ def humidity_consistency(series: DataFrame, tolerance: float = 10.0) -> DataFram
 
 # ---------------------------------------------------------------- runs and gaps
 
-def _runs(rows: DataFrame, same: Column, order_col: str = "obs_time", step: Column | None = None) -> DataFrame:
+def _runs(rows: DataFrame, same, order_col: str = "obs_time") -> DataFrame:
     """Label maximal runs of consecutive rows per station.
 
-    A row continues the run of the previous row (``lag``) when ``step`` holds
-    (the default: exactly one hour later) and ``same`` holds; ``same`` may
-    refer to ``prev_*`` columns. Adds ``run_id`` = the running count of run
-    starts within the station.
+    A row continues the run of the previous row of its station when it is
+    exactly one hour later and ``same(prev)`` holds, ``prev`` being the
+    previous row as a struct. Adds ``run_id``, the running count of run starts
+    within the station (see :mod:`stratus.operators.sequence`).
     """
-    w = Window.partitionBy("station_id").orderBy(order_col)
-    cols = [c for c in rows.columns if c not in ("station_id",)]
-    r = rows
-    for c in cols:
-        r = r.withColumn(f"prev_{c}", F.lag(c).over(w))
-    if step is None:
-        step = F.col(order_col) == F.col(f"prev_{order_col}") + F.expr("INTERVAL 1 HOUR")
-    cont = F.coalesce(step & same, F.lit(False))
-    r = r.withColumn("__start", F.when(cont, 0).otherwise(1))
-    return r.withColumn("run_id", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    cols = [c for c in rows.columns if c not in ("station_id", order_col)]
+    r = with_neighbour(rows, cols, order_col, direction="prev", name="__prev")
+    step = F.col(order_col) == F.col(f"__prev.{order_col}") + F.expr("INTERVAL 1 HOUR")
+    cont = F.coalesce(F.col("__prev").isNotNull() & step & same(F.col("__prev")), F.lit(False))
+    return with_run_id(r, ~cont, order_col).drop("__prev")
 
 
 def precipitation_events(series: DataFrame) -> DataFrame:
     """Runs of consecutive wet hours (precipitation > 0) per station."""
     rows = series.select("station_id", "obs_time", F.col("precipitation").cast("double").alias("p"))
     wet = F.col("p") > 0
-    r = _runs(rows.withColumn("wet", F.coalesce(wet, F.lit(False))), F.col("wet") & F.col("prev_wet"))
+    r = _runs(rows.withColumn("wet", F.coalesce(wet, F.lit(False))), lambda prev: F.col("wet") & prev["wet"])
     return (r.where("wet").groupBy("station_id", "run_id").agg(
         F.min("obs_time").alias("event_start"), F.max("obs_time").alias("event_end"),
         F.count(F.lit(1)).alias("n_hours"), F.sum("p").alias("total"), F.max("p").alias("peak"))
@@ -292,8 +289,7 @@ def precipitation_events(series: DataFrame) -> DataFrame:
 def flatline_detection(series: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours with the same non-null temperature."""
     rows = series.select("station_id", "obs_time", "temperature")
-    same = F.col("temperature").isNotNull() & (F.col("temperature") == F.col("prev_temperature"))
-    r = _runs(rows, same)
+    r = _runs(rows, lambda prev: F.col("temperature").isNotNull() & (F.col("temperature") == prev["temperature"]))
     return (r.where(F.col("temperature").isNotNull()).groupBy("station_id", "run_id").agg(
         F.min("obs_time").alias("run_start"), F.max("obs_time").alias("run_end"),
         F.count(F.lit(1)).alias("n_hours"), F.first("temperature").alias("temperature"))
@@ -330,24 +326,31 @@ def station_hours(series: DataFrame) -> DataFrame:
 
 def missing_hour_gaps(series: DataFrame) -> DataFrame:
     """Runs of missing whole hours between a station's observed hours."""
-    hours = station_hours(series)
-    w = Window.partitionBy("station_id").orderBy("h")
-    g = hours.withColumn("next_h", F.lead("h").over(w)).where(F.col("next_h") - F.col("h") > 1)
+    hours = station_hours(series).withColumn("__t", hours_to_timestamp("h"))
+    g = (with_neighbour(hours, ["h"], "__t", direction="next", name="__next")
+         .withColumn("next_h", F.col("__next.h")).where(F.col("next_h") - F.col("h") > 1))
     return g.select("station_id", hours_to_timestamp(F.col("h") + 1).alias("gap_start"),
                     hours_to_timestamp(F.col("next_h") - 1).alias("gap_end"),
                     (F.col("next_h") - F.col("h") - 1).alias("n_missing"))
 
 
 def gap_fill_linear(series: DataFrame, max_step_hours: int = 4) -> DataFrame:
-    """Straight-line temperatures for holes of up to ``max_step_hours - 1`` hours."""
+    """Straight-line temperatures for holes of up to ``max_step_hours - 1`` hours.
+
+    The next known hour within ``max_step_hours`` is found with equi-joins on
+    the shifted hour (offsets 1 to ``max_step_hours``), taking the nearest.
+    """
     known = (series.where(F.col("temperature").isNotNull())
              .select("station_id", epoch_hours("obs_time").alias("h"), F.col("obs_time"),
                      F.col("temperature").cast("double").alias("t")))
     # one known value per whole hour: the earliest instant in it
     known = known.groupBy("station_id", "h").agg(F.min_by("t", "obs_time").alias("t"))
-    w = Window.partitionBy("station_id").orderBy("h")
-    pairs = (known.withColumn("h2", F.lead("h").over(w)).withColumn("t2", F.lead("t").over(w))
-             .where((F.col("h2") - F.col("h")).between(2, max_step_hours)))
+    ahead = known.select("station_id", "h", "t", F.explode(F.sequence(F.lit(1), F.lit(max_step_hours))).alias("k"))
+    later = known.select("station_id", F.col("h").alias("h2"), F.col("t").alias("t2"))
+    pairs = (ahead.join(later, (ahead["station_id"] == later["station_id"]) & (ahead["h"] + ahead["k"] == later["h2"]))
+             .groupBy(ahead["station_id"], "h", "t").agg(F.min_by(F.struct("h2", "t2"), "h2").alias("n"))
+             .select("station_id", "h", "t", F.col("n.h2").alias("h2"), F.col("n.t2").alias("t2"))
+             .where(F.col("h2") - F.col("h") >= 2))
     filled = pairs.withColumn("hh", F.explode(F.sequence(F.col("h") + 1, F.col("h2") - 1)))
     temp = F.col("t") + (F.col("t2") - F.col("t")) * (F.col("hh") - F.col("h")) / (F.col("h2") - F.col("h"))
     return filled.select("station_id", hours_to_timestamp("hh").alias("obs_time"), temp.alias("temperature"))
@@ -370,8 +373,9 @@ def hourly_regular_grid(series: DataFrame) -> DataFrame:
                          "temperature", "precipitation", "pressure")
            .groupBy("station_id", "h").agg(F.min_by(F.struct("temperature", "precipitation", "pressure"),
                                                     "obs_time").alias("v")))
-    w = Window.partitionBy("station_id").orderBy("h")
-    nxt = obs.withColumn("next_h", F.coalesce(F.lead("h").over(w), F.col("h") + 1))
+    nxt = (with_neighbour(obs.withColumn("__t", hours_to_timestamp("h")), ["h"], "__t", direction="next",
+                          name="__next")
+           .withColumn("next_h", F.coalesce(F.col("__next.h"), F.col("h") + 1)))
     grid = nxt.select("station_id", "h", "v", F.explode(F.sequence(F.col("h"), F.col("next_h") - 1)).alias("g"))
     here = F.col("g") == F.col("h")
     return grid.select("station_id", hours_to_timestamp("g").alias("obs_time"), here.alias("present"),
