@@ -13,8 +13,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Days, months and hours in every job are UTC: pin the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one table; filters and projections reach the Parquet reader."""
+    """Lazy scan of one table; filters and projections reach the Parquet reader.
+
+    The session time zone is pinned to UTC first (see :func:`require_utc`).
+    """
+    require_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
