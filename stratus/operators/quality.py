@@ -137,3 +137,22 @@ def station_id_mismatches(obs: DataFrame, stations: DataFrame) -> DataFrame:
     unknown = spellings.join(reg, spellings["station_id"] == reg["reg_id"], "left_anti")
     return (unknown.join(reg, station_key(unknown["station_id"]) == reg["reg_id"], "left")
             .select("station_id", "n_rows", F.col("reg_id").alias("resolved_station_id")))
+
+
+def landing_latency(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per station key and UTC month of observation: delay from observation to landing, in hours.
+
+    ``n`` records with a readable time, ``p50_hours`` and ``p95_hours``
+    approximate percentiles (rank error about 1/accuracy), ``max_hours`` the
+    largest delay. Sizes the look-back of time-bounded incremental loads.
+    """
+    t = parse_obs_time("time")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros(t)) / F.lit(3_600_000_000.0)
+    rows = (obs.select(station_key("station_id").alias("station_id"), F.trunc(t, "month").alias("month"),
+                       delay.alias("delay_hours"))
+            .where(F.col("month").isNotNull()))
+    q = F.percentile_approx("delay_hours", [0.5, 0.95], accuracy)
+    return (rows.groupBy("station_id", "month")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"), F.max("delay_hours").alias("max_hours"))
+            .select("station_id", "month", "n", F.col("__q")[0].alias("p50_hours"), F.col("__q")[1].alias("p95_hours"),
+                    "max_hours"))

@@ -116,3 +116,8 @@ def batch_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_id_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed station ids that are not registry ids, and what they resolve to."""
     return quality.station_id_mismatches(_obs(spark, base_dir), read_table(spark, base_dir, "station_meta"))
+
+
+def landing_latency_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 95th-percentile landing delay per station and month of observation."""
+    return quality.landing_latency(_obs(spark, base_dir))

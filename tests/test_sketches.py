@@ -51,3 +51,27 @@ def test_sample_size_and_membership(spark, data_root):
     keys = ["station_id", "obs_time"]
     assert sample.join(series, keys, "left_anti").count() == 0
     assert sample.select(*keys).distinct().count() == sample.count()
+
+
+def test_landing_latency_within_rank_error(spark, data_root):
+    from stratus.plans import records
+    from stratus.functions.timeparse import parse_obs_time
+    from stratus.operators.clean import station_key
+    base = f"{data_root}/sf0.01"
+    got = {(r["station_id"], r["month"]): r for r in records.landing_latency_by_station(spark, base).collect()}
+    obs = spark.read.parquet(f"{base}/hourly_obs.parquet")
+    t = parse_obs_time("time")
+    rows = (obs.select(station_key("station_id").alias("k"), F.trunc(t, "month").alias("m"),
+                       ((F.unix_micros("ingested_at") - F.unix_micros(t)) / 3.6e9).alias("d"))
+            .where("m IS NOT NULL").collect())
+    groups = {}
+    for k, m, d in rows:
+        groups.setdefault((k, m), []).append(d)
+    assert set(got) == set(groups)
+    for key, ds in groups.items():
+        n = len(ds)
+        r = got[key]
+        assert r["n"] == n and abs(r["max_hours"] - max(ds)) < 1e-9
+        for q, col in ((0.5, "p50_hours"), (0.95, "p95_hours")):
+            v = r[col]
+            assert sum(1 for x in ds if x < v) <= (q + 0.01) * n and sum(1 for x in ds if x <= v) >= (q - 0.01) * n
