@@ -120,21 +120,24 @@ def reading_anomaly_score(series: DataFrame, min_count: int = 5) -> DataFrame:
     ``score`` is the root mean square of the available z-scores and
     ``top_variable`` the measurement with the largest absolute z. Groups with
     fewer than ``min_count`` values or no spread give no z for that variable.
+    All variables' statistics come from one aggregation joined back once.
     """
     s = with_calendar(series)
-    out = s
-    zs = []
+    keys = ["station_id", "month", "hour"]
+    aggs = []
     for v in ANOMALY_VARIABLES:
-        clim = station_climatology(s, v, min_count=min_count)
-        out = out.join(clim, ["station_id", "month", "hour"], "left")
-        z = F.when(F.col(f"{v}_sd") > 0, (F.col(v).cast("double") - F.col(f"{v}_mean")) / F.col(f"{v}_sd"))
-        out = out.withColumn(f"z_{v}", z)
-        zs.append(v)
-    arr = F.array(*[F.struct(F.abs(F.col(f"z_{v}")).alias("a"), F.lit(v).alias("v")) for v in zs])
+        x = F.col(v).cast("double")
+        aggs += [F.avg(x).alias(f"{v}_mean"), F.stddev_samp(x).alias(f"{v}_sd"), F.count(x).alias(f"{v}_n")]
+    clim = s.groupBy(*keys).agg(*aggs)
+    out = s.join(clim, keys, "left")
+    for v in ANOMALY_VARIABLES:
+        ok = (F.col(f"{v}_n") >= min_count) & (F.col(f"{v}_sd") > 0)
+        out = out.withColumn(f"z_{v}", F.when(ok, (F.col(v).cast("double") - F.col(f"{v}_mean")) / F.col(f"{v}_sd")))
+    arr = F.array(*[F.struct(F.abs(F.col(f"z_{v}")).alias("a"), F.lit(v).alias("v")) for v in ANOMALY_VARIABLES])
     present = F.filter(arr, lambda x: x["a"].isNotNull())
     sq = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x["a"] * x["a"])
     score = F.when(F.size(present) > 0, F.sqrt(sq / F.size(present)))
-    return out.select("station_id", "obs_time", *[f"z_{v}" for v in zs], score.alias("score"),
+    return out.select("station_id", "obs_time", *[f"z_{v}" for v in ANOMALY_VARIABLES], score.alias("score"),
                       F.array_max(present)["v"].alias("top_variable"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.timeparse import epoch_hours, hours_to_timestamp
-from stratus.operators.sequence import with_neighbour, with_run_id
+from stratus.operators.sequence import with_day_bucket, with_neighbour, with_run_id
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -269,10 +269,10 @@ def _runs(rows: DataFrame, same, order_col: str = "obs_time") -> DataFrame:
     within the station (see :mod:`stratus.operators.sequence`).
     """
     cols = [c for c in rows.columns if c not in ("station_id", order_col)]
-    r = with_neighbour(rows, cols, order_col, direction="prev", name="__prev")
+    r = with_neighbour(with_day_bucket(rows, order_col), cols, order_col, direction="prev", name="__prev")
     step = F.col(order_col) == F.col(f"__prev.{order_col}") + F.expr("INTERVAL 1 HOUR")
     cont = F.coalesce(F.col("__prev").isNotNull() & step & same(F.col("__prev")), F.lit(False))
-    return with_run_id(r, ~cont, order_col).drop("__prev")
+    return with_run_id(r, ~cont, order_col).drop("__prev", "__b")
 
 
 def precipitation_events(series: DataFrame) -> DataFrame:
