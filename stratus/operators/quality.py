@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stratus.functions.fields import CHECKED_FIELDS, MEASUREMENT_FIELDS, RANGE_RULES
+from stratus.functions.fields import MEASUREMENT_FIELDS, RANGE_RULES
 from stratus.functions.timeparse import parse_obs_time
-from stratus.operators.clean import cast_columns, failed_rules, in_range, station_key
+from stratus.operators.clean import failed_rules, in_range, station_key
 
 
 def has_rows(df: DataFrame | None) -> DataFrame:

@@ -8,7 +8,6 @@ landed_at). The same functions apply to files on storage through
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.fields import RAW_FIELDS
