@@ -94,3 +94,20 @@ def test_empty_input_writes_nothing(spark, scratch_dir):
     stations = spark.createDataFrame([("S1", "One")], "station_id string, name string")
     out = run_weather_etl(obs, stations, f"{scratch_dir}/result", f"{scratch_dir}/sink")
     assert out.count() == 0 and not os.path.exists(f"{scratch_dir}/sink") and not os.path.exists(f"{scratch_dir}/result")
+
+
+def test_landing_files_are_read_line_by_line(spark, scratch_dir):
+    # made-up landing files for the test, one per station folder
+    folder = f"{scratch_dir}/landing/drop=00ff/station=ab12c"
+    os.makedirs(folder)
+    with open(f"{folder}/weather_2024-01-01_2024-01-02.json", "w") as fh:
+        fh.write('{"time":"2024-01-01T00:00:00.000","temp":1.5}\n')
+        fh.write('{oops\n')
+        fh.write('[{"time":"2024-01-01T01:00:00.000"},{"time":"2024-01-01T02:00:00.000","coco":3.0}]\n')
+    lines = landing.read_landing_files(spark, f"{scratch_dir}/landing")
+    rows = landing.read_raw_json(lines, keep=["path"]).collect()
+    assert len(rows) == 4
+    assert sum(r["corrupt_record"] is not None for r in rows) == 1
+    assert all(r["path"].endswith("weather_2024-01-01_2024-01-02.json") for r in rows)
+    keys = {r[0] for r in lines.select(landing.station_from_path("path")).collect()}
+    assert keys == {"AB12C"}
