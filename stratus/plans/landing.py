@@ -99,6 +99,6 @@ def write_raw_jsonl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every archive record as JSON Lines under its batch folder, and read the landing back."""
     root = f"{work_dir(spark, 'raw')}/landing"
     landing.write_raw_batches(read_table(spark, base_dir, "hourly_obs"), root, ["batch"], RAW_BATCH_FIELDS,
-                              spread_by=["rec_id"])
+                              spread_by=["rec_id"], new_folder=True)
     back = landing.read_raw_batches(spark, root, RAW_BATCH_SCHEMA)
     return back.select("batch", *RAW_BATCH_FIELDS)
