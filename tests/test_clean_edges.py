@@ -130,3 +130,15 @@ def test_trailing_window_label(spark):
     assert rows[1]["window_start"] == dt.datetime(2024, 2, 29, 6) and rows[1]["batch"] == "weather_2024-02-29_2024-03-01"
     assert rows[2]["window_start"] is None and rows[2]["batch"] is None
     assert rows[3]["batch"] == "weather_2024-02-23_2024-03-01"
+
+
+def test_dedup_is_idempotent_and_keeps_input_rows(spark, data_root):
+    from stratus.plans import records
+    base = f"{data_root}/odd"
+    out = records.deduplicate_records(spark, base)
+    again = clean.deduplicate(out, [clean.station_key("station_id"), F.col("time")], ["rec_id"]).select(*out.columns)
+    assert sorted(again.collect()) == sorted(out.collect())
+    obs = spark.read.parquet(f"{base}/hourly_obs.parquet")
+    assert out.join(obs.select("rec_id"), "rec_id", "left_anti").count() == 0
+    keys = out.select(clean.station_key("station_id").alias("k"), "time")
+    assert keys.distinct().count() == out.count()
