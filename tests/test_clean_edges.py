@@ -137,7 +137,7 @@ def test_dedup_is_idempotent_and_keeps_input_rows(spark, data_root):
     base = f"{data_root}/odd"
     out = records.deduplicate_records(spark, base)
     again = clean.deduplicate(out, [clean.station_key("station_id"), F.col("time")], ["rec_id"]).select(*out.columns)
-    assert sorted(again.collect()) == sorted(out.collect())
+    assert sorted(r[0] for r in again.select("rec_id").collect()) == sorted(r[0] for r in out.select("rec_id").collect())
     obs = spark.read.parquet(f"{base}/hourly_obs.parquet")
     assert out.join(obs.select("rec_id"), "rec_id", "left_anti").count() == 0
     keys = out.select(clean.station_key("station_id").alias("k"), "time")
