@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.fields import CHECKED_FIELDS, RAW_FIELDS
 from stratus.operators import clean, quality
+from tests.compare import rows_of_spark
 
 values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True),
                    st.sampled_from([-50.0, 60.0, 0.0, -0.5, 100.9, 870.0, 1085.0, 3e10, -1e300]))
@@ -21,9 +22,10 @@ def test_range_rule_laws(spark, data):
     once = clean.nullify_out_of_range(cast)
     twice = clean.nullify_out_of_range(once)
     assert once.count() == len(data)
-    assert sorted(once.collect()) == sorted(twice.collect())
+    assert sorted(rows_of_spark(once), key=repr) == sorted(rows_of_spark(twice), key=repr)
     report = {r["column_name"]: r["n_invalid"] for r in quality.range_report(cast).collect()}
     nulls = once.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in CHECKED_FIELDS]).first()
     assert all(report[c] == nulls[c] for c in CHECKED_FIELDS)
     decoded = clean.decode_weather_code(once)
-    assert sorted(clean.decode_weather_code(decoded).collect()) == sorted(decoded.collect())
+    again = clean.decode_weather_code(decoded)
+    assert sorted(rows_of_spark(again), key=repr) == sorted(rows_of_spark(decoded), key=repr)
