@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from stratus.session import work_dir
 
 #: A word is a run of characters other than the space and the controls tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+FILTER_BITS = 26
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -34,3 +39,24 @@ def unused_name(df: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
+
+
+def likely_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test of whether an id is in the column ``id`` of ``ids``: never wrong on one that is, seldom on others.
+
+    It looks at one bit of a table of fixed size, 8 MB. So rows can be sorted out where they are
+    read, and only the few that remain need an exact join. Give stored ``ids``.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
+    rows = (ids.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {1 << FILTER_BITS}) & 63 as int))").alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    packed = table.astype("<i8").view(np.uint8)
+
+    @F.arrow_udf("boolean")
+    def known(at: pa.Array) -> pa.Array:
+        x = at.to_numpy()
+        return pa.array((packed[x >> 3] >> (x & 7).astype(np.uint8)) & 1 == 1)
+
+    return lambda key: known(F.pmod(F.xxhash64(key.cast("long")), F.lit(1 << FILTER_BITS)))

@@ -9,8 +9,9 @@ before. A seeded choice of documents then realises each pattern's amount.
 from __future__ import annotations
 
 from collections import deque
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.common import WORD_PATTERN, stored, unused_name
@@ -87,67 +88,99 @@ def route(patterns: list[tuple[float, list[int]]], targets: list[float], most: i
     return [sum(x.values()) for x in sent]
 
 
-def choose_copies(docs: DataFrame, amounts: DataFrame, pattern: str, size: str, draw: str, copies: str = "copies") -> DataFrame:
-    """Add how often each document is taken so that its pattern's ``amount`` comes out.
+def _ends(rows: DataFrame, amounts: DataFrame) -> DataFrame:
+    """For each pattern, copies that all its documents get, and where one more copy ends in the order of draws.
 
-    ``amounts`` has the pattern's columns, its size ``whole`` and ``amount``. All documents
-    of a pattern get the same whole number of copies; those with the smallest
-    draws one more, and then the one that best fills what is missing. Sums by bucket
-    of draws find the bucket where that ends, and only its rows are summed one by one.
+    Documents up to ``last`` get one more copy, and so does the later one, ``fill``, that best
+    makes up for what is then missing. Sums by bucket of draws find the bucket
+    where that is, and only its rows are summed one by one.
     """
-    buckets = max(1, docs.count() // BUCKET_ROWS)
-    rows = docs.withColumn("bucket", F.floor((F.shiftrightunsigned(draw, 11) / float(1 << 53)) * buckets))
-    sums = rows.groupBy(pattern, "bucket").agg(F.sum(size).alias("in_bucket"))
-    before = Window.partitionBy(pattern).orderBy("bucket")
-    extra = F.when(F.col("whole") > 0, F.col("amount") - F.floor(F.col("amount") / F.col("whole") + 1e-9) * F.col("whole")).otherwise(0.0)
-    starts = (sums.withColumn("before", F.sum("in_bucket").over(before) - F.col("in_bucket"))
-              .join(amounts.select(pattern, extra.alias("extra"), F.when(F.col("whole") > 0, F.floor(F.col("amount") / F.col("whole") + 1e-9)).otherwise(0).alias("all")), pattern)
-              .select(pattern, "bucket", "before", "in_bucket", "extra", "all"))
-    placed = rows.join(starts, [pattern, "bucket"])
-    ends_here = (F.col("before") < F.col("extra")) & (F.col("before") + F.col("in_bucket") > F.col("extra"))
-    bucket = Window.partitionBy(pattern, "bucket")
-    fits = (F.col("before") + F.sum(size).over(bucket.orderBy(draw, size).rowsBetween(Window.unboundedPreceding, 0)) <= F.col("extra")).cast("int")
-    gap = F.col("extra") - F.col("before") - F.sum(F.col("more") * F.col(size)).over(bucket)
-    off = F.abs(F.col(size) - F.col("gap"))
-    fills = (F.row_number().over(bucket.orderBy("more", off, draw)) == 1) & (off < F.col("gap"))
-    partly = (placed.where(ends_here).withColumn("more", fits).withColumn("gap", gap)
-              .withColumn("more", F.when(fills, 1).otherwise(F.col("more"))).drop("gap"))
-    whole = placed.where(~ends_here).withColumn("more", (F.col("before") + F.col("in_bucket") <= F.col("extra")).cast("int"))
-    return (whole.unionByName(partly).withColumn(copies, (F.col("all") + F.col("more")).cast("int"))
-            .drop("bucket", "before", "in_bucket", "extra", "all", "more"))
-
-
-def mix(sized: DataFrame, members: str = "members", size: str = "size", key: str = "doc_id", copies: str = "copies", seed: int = 0,
-        weights: tuple[float, ...] = WEIGHTS) -> tuple[DataFrame, dict[str | None, tuple[int, float]]]:
-    """Copies of each document, and the size and target of each source.
+    buckets = max(1, rows.count() // BUCKET_ROWS)
+    rows = rows.withColumn("bucket", F.floor(F.col("draw") / float(1 << 63) * buckets))
+    every = F.when(F.col("whole") > 0, F.floor(F.col("amount") / F.col("whole") + 1e-9)).otherwise(0)
+    wanted = amounts.select("pattern", every.alias("every"), (F.col("amount") - every * F.col("whole")).alias("extra"))
+    before = Window.partitionBy("pattern").orderBy("bucket")
+    sums = (rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("in_bucket"))
+            .withColumn("before", F.sum("in_bucket").over(before) - F.col("in_bucket")).join(wanted, "pattern")
+            .where("before <= extra and before + in_bucket > extra"))
+    within = Window.partitionBy("pattern", "bucket")
+    end = rows.join(sums.drop("in_bucket"), ["pattern", "bucket"]).withColumn("at", F.struct("draw", "size"))
+    end = end.withColumn("fits", F.col("before") + F.sum("size").over(within.orderBy("at")) <= F.col("extra"))
+    end = end.withColumn("gap", F.col("extra") - F.col("before") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(within))
+    off = F.abs(F.col("size") - F.col("gap"))
+    ends = end.groupBy("pattern").agg(
+        F.coalesce(F.max(F.when(F.col("fits"), F.col("at"))), F.struct((F.min("bucket") / buckets * float(1 << 63)).cast("long").alias("draw"), F.lit(-1).cast("long").alias("size"))).alias("last"),
+        F.min_by(F.when(~F.col("fits") & (off < F.col("gap")), F.col("at")), F.when(~F.col("fits") & (off < F.col("gap")), F.struct(off, "at"))).alias("fill"))
+    return wanted.select("pattern", "every").join(ends, "pattern", "left")
+
+
+@dataclass(frozen=True)
+class Mix:
+    """What to take: a row for each pattern in ``ends``; size and target of each source."""
+
+    ends: DataFrame
+    sources: dict[str | None, tuple[int, float]]
+    seed: int
+
+    def copies(self, docs: DataFrame, members: Column, size: Column, key: str, name: str = "copies") -> DataFrame:
+        """``docs`` with the number of copies to take of each; only the few rows of ``ends`` are joined."""
+        columns = dict(pattern=unused_name(docs, "pattern"), at=unused_name(docs, "at"))
+        rows = docs.withColumns({columns["pattern"]: _pattern(members), columns["at"]: F.struct(_draw(key, self.seed).alias("draw"), size.alias("size"))})
+        ends = self.ends.select(*[F.col(c).alias(unused_name(docs, f"mix_{c}")) for c in self.ends.columns])
+        pattern, every, last, fill = (F.col(c) for c in ends.columns)
+        at = F.col(columns["at"])
+        more = F.coalesce((at <= last) | F.coalesce(at == fill, F.lit(False)), F.lit(False)).cast("int")
+        return (rows.join(ends, F.col(columns["pattern"]) == pattern).withColumn(name, (every + more).cast("int"))
+                .drop(*columns.values(), *ends.columns))
+
+
+def _pattern(members: Column) -> Column:
+    return F.to_json(F.struct(F.array_sort(F.array_distinct(members)).alias("m")), {"ignoreNullFields": "false"})
+
+
+def _draw(key: str, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+
+
+def plan_mix(sized: DataFrame, members: str = "members", size: str = "size", key: str = "doc_id", seed: int = 0,
+             weights: tuple[float, ...] = WEIGHTS) -> Mix:
+    """Plan copies of documents so that every source comes near its target.
 
     ``members`` is the array of sources a document belongs to (null is a source
     too). Sources in code point order, null last, weigh ``weights`` in turn and
-    share the size of all documents. Documents without words are taken once for
-    each whole copy of their pattern, at no cost. Equal keys draw alike, so reruns
-    agree. The driver holds a row for each distinct pattern. ``sized`` is read
-    several times, so give stored rows.
+    share the size of all documents. Documents with equal keys and sizes are
+    taken alike, so reruns agree. The driver holds a row for each distinct
+    pattern. ``sized`` is read several times, so give stored rows.
     """
-    pattern, draw = unused_name(sized, "pattern"), unused_name(sized, "draw")
-    rows = sized.withColumns({pattern: F.to_json(F.struct(F.array_sort(members).alias("m"))), draw: F.xxhash64(F.lit(seed), key)})
-    found = rows.groupBy(pattern).agg(F.first(F.array_sort(members)).alias("m"), F.sum(size).alias("n")).orderBy(pattern).collect()
+    rows = sized.select(_pattern(F.col(members)).alias("pattern"), F.array_distinct(members).alias("m"), F.col(size).cast("long").alias("size"), _draw(key, seed).alias("draw"))
+    found = rows.groupBy("pattern").agg(F.first("m").alias("m"), F.sum("size").alias("n")).orderBy("pattern").collect()
     names = sorted({s for r in found for s in r.m}, key=lambda s: (s is None, s or ""))
     place = {s: i for i, s in enumerate(names)}
     sizes = [sum(r.n for r in found if s in r.m) for s in names]
     targets = quotas(sizes, [weights[i % len(weights)] for i in range(len(names))], sum(r.n for r in found))
-    amounts = route([(float(r.n), [place[s] for s in dict.fromkeys(r.m)]) for r in found], targets)
-    table = sized.sparkSession.createDataFrame([(r[0], float(r.n), a) for r, a in zip(found, amounts)], f"`{pattern}` string, whole double, amount double")
-    return choose_copies(rows, table, pattern, size, draw, copies).drop(pattern, draw), {s: (n, t) for s, n, t in zip(names, sizes, targets)}
+    amounts = route([(float(r.n), [place[s] for s in r.m]) for r in found], targets)
+    table = sized.sparkSession.createDataFrame([(r.pattern, float(r.n), a) for r, a in zip(found, amounts)], "pattern string, whole double, amount double")
+    return Mix(stored(_ends(rows.drop("m"), table), "mix"), {s: (n, t) for s, n, t in zip(names, sizes, targets)}, seed)
 
 
-def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Copies of every document in a mix by word counts, with its source's size and target.
+def word_count(text: str) -> Column:
+    """Words of a text; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
-    A null text has no words. The result has ``key``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``copies``.
-    """
-    words = F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = stored(docs.select(F.col(key), F.col(source).cast("string").alias("source"), words.alias("size")), "sized")
-    mixed, sources = mix(sized.withColumn("members", F.array("source")), key=key, seed=seed)
-    table = docs.sparkSession.createDataFrame([(s, n, t) for s, (n, t) in sources.items()], "source_name string, source_size long, target double")
-    return mixed.drop("members").join(table, F.col("source").eqNullSafe(F.col("source_name"))).drop("source_name")
+
+def document_copies(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """(``key``, source, size, copies, source_size, target) of every document in a mix of the sources by words."""
+    sized = stored(docs.select(F.col(key), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "sized")
+    sized = sized.withColumn("members", F.array("source"))
+    mix = plan_mix(sized, key=key, seed=seed)
+    table = docs.sparkSession.createDataFrame([(s, n, t) for s, (n, t) in mix.sources.items()], "name string, source_size long, target double")
+    copied = mix.copies(sized, F.col("members"), F.col("size"), key).drop("members")
+    return copied.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+
+
+def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The mix itself: each document as many times as it is taken, with its own columns."""
+    sized = stored(docs.select(F.col(key), F.array(F.col(source).cast("string")).alias("members"), word_count(text).alias("size")), "sized")
+    copies = unused_name(docs, "copies")
+    taken = plan_mix(sized, key=key, seed=seed).copies(docs, F.array(F.col(source).cast("string")), word_count(text), key, copies)
+    return taken.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)

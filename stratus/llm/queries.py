@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import language_id, mixing, piece_codec, quality, shard_tree, token_archive
+from stratus.llm import (cover_tree, graph_search, host_trust, jaccard_join, language_id, mixing, piece_codec, quality, shard_tree,
+                         token_archive)
 from stratus.llm.common import id_remainder, stored
 from stratus.session import work_dir
 
@@ -64,5 +65,34 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from every document, repeats included."""
-    mixed = mixing.mix_documents(_table(spark, base_dir, "documents"))
+    mixed = mixing.document_copies(_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Component of every document when 90 % similar ones, by runs of three words, are linked."""
+    found = jaccard_join.similar_documents(_table(spark, base_dir, "documents"), words=3, percent=90)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+PAGE_RULES = [host_trust.Rule("com/", "allow"), host_trust.Rule("example.com/en/", "block"), host_trust.Rule("www.example.com/en/", "allow"),
+              host_trust.Rule("net/es/", "block"), host_trust.Rule("net/fr/", "block")]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page, by rule where one fits its url, else by the distrust that reaches its host."""
+    return host_trust.judge_pages(_table(spark, base_dir, "pages"), PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "distrust")
+
+
+def embedding_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of every vector when cosines of 0.95 or more link; one of each component is kept."""
+    found = cover_tree.similar_vectors(_table(spark, base_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.equal_null("id", "component_id").alias("kept"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each query vector: those whose id is divisible by 20."""
+    vectors = _table(spark, base_dir, "embeddings")
+    index = graph_search.build_index(vectors, "vec_id", "embedding")
+    found = graph_search.nearest(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
