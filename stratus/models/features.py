@@ -35,12 +35,13 @@ def neighbour_mean(series: DataFrame, stations: DataFrame, value: str, radius_km
     st = stations.select("station_id", "latitude", "longitude")
     pts = st.select(F.col("station_id").alias("sid"), F.col("latitude").alias("la"), F.col("longitude").alias("lo"))
     pairs = (within_radius(pts, st, radius_km, "sid", "la", "lo")
-             .where(F.col("sid") != F.col("station_id")).where(F.col("distance_km") > 0)
+             .where(F.col("sid") != F.col("station_id"))
              .select(F.col("sid").alias("target"), F.col("station_id").alias("donor"), "distance_km"))
     donors = series.where(F.col(value).isNotNull()).select(F.col("station_id").alias("donor"), "obs_time",
                                                            F.col(value).cast("double").alias("__v"))
     j = pairs.join(donors, "donor")
-    w = 1.0 / (F.col("distance_km") * F.col("distance_km"))
+    near = F.greatest("distance_km", F.lit(1.0))  # stations at one site all count fully
+    w = 1.0 / (near * near)
     return (j.groupBy(F.col("target").alias("station_id"), "obs_time")
             .agg((F.sum(F.col("__v") * w) / F.sum(w)).alias(f"{value}_nbr"), F.count(F.lit(1)).alias(f"{value}_nbr_n")))
 

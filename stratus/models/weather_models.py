@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.fields import WEATHER_CONDITIONS
 from stratus.models.features import neighbour_hours, neighbour_mean, station_climatology, with_calendar
+from stratus.operators.clean import is_finite
 from stratus.operators.series import monthly_climatology
 from stratus.session import cut_lineage
 
@@ -114,25 +115,36 @@ def impute_missing_temperature(series: DataFrame, stations: DataFrame) -> DataFr
 ANOMALY_VARIABLES = ("temperature", "dewPoint", "pressure", "relativeHumidity", "windSpeed")
 
 
-def reading_anomaly_score(series: DataFrame, min_count: int = 5) -> DataFrame:
-    """Per clean hour: z-scores against the station's mean for the same month and hour of day.
+PRIOR_COUNT = 5  # the wider statistics weigh as much as so many values
+
+
+def reading_anomaly_score(series: DataFrame) -> DataFrame:
+    """Per clean hour: z-scores against the station's values for the same month and hour of day.
 
     ``score`` is the root mean square of the available z-scores and
-    ``top_variable`` the measurement with the largest absolute z. Groups with
-    fewer than ``min_count`` values or no spread give no z for that variable.
-    All variables' statistics come from one aggregation joined back once.
+    ``top_variable`` the measurement with the largest absolute z. Means and
+    variances blend those of the station's month and hour with the station's, and these with
+    the whole archive's, by their counts, so every measured hour has a score.
     """
     s = with_calendar(series)
     keys = ["station_id", "month", "hour"]
-    aggs = []
-    for v in ANOMALY_VARIABLES:
-        x = F.col(v).cast("double")
-        aggs += [F.avg(x).alias(f"{v}_mean"), F.stddev_samp(x).alias(f"{v}_sd"), F.count(x).alias(f"{v}_n")]
-    clim = s.groupBy(*keys).agg(*aggs)
-    out = s.join(clim, keys, "left")
+    sums = [f"{v}_{k}" for v in ANOMALY_VARIABLES for k in ("n", "sum", "sq")]
+    x = {v: F.when(is_finite(F.col(v).cast("double")), F.col(v).cast("double")) for v in ANOMALY_VARIABLES}
+    clim = s.groupBy(*keys).agg(*[a for v in ANOMALY_VARIABLES for a in (
+        F.count(x[v]).alias(f"{v}_n"), F.coalesce(F.sum(x[v]), F.lit(0.0)).alias(f"{v}_sum"), F.coalesce(F.sum(x[v] * x[v]), F.lit(0.0)).alias(f"{v}_sq"))])
+    clim = cut_lineage(clim)
+    stations = clim.groupBy("station_id").agg(*[F.sum(c).alias(f"station_{c}") for c in sums])
+    total = clim.agg(*[F.sum(c).alias(c) for c in sums]).first()
+    out = s.join(clim.join(stations, "station_id"), keys, "left")
     for v in ANOMALY_VARIABLES:
-        ok = (F.col(f"{v}_n") >= min_count) & (F.col(f"{v}_sd") > 0)
-        out = out.withColumn(f"z_{v}", F.when(ok, (F.col(v).cast("double") - F.col(f"{v}_mean")) / F.col(f"{v}_sd")))
+        n = total[f"{v}_n"] or 1
+        mean, square = F.lit((total[f"{v}_sum"] or 0.0) / n), F.lit((total[f"{v}_sq"] or 0.0) / n)
+        for level in (f"station_{v}", v):
+            weight = F.col(f"{level}_n") + PRIOR_COUNT
+            mean = (F.col(f"{level}_sum") + PRIOR_COUNT * mean) / weight
+            square = (F.col(f"{level}_sq") + PRIOR_COUNT * square) / weight
+        sd = F.sqrt(F.greatest(square - mean * mean, F.lit(0.0)))
+        out = out.withColumn(f"z_{v}", F.when(sd > 0, (x[v] - mean) / sd).when(x[v].isNotNull(), F.lit(0.0)))
     arr = F.array(*[F.struct(F.abs(F.col(f"z_{v}")).alias("a"), F.lit(v).alias("v")) for v in ANOMALY_VARIABLES])
     present = F.filter(arr, lambda x: x["a"].isNotNull())
     sq = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x["a"] * x["a"])

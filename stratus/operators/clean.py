@@ -57,11 +57,14 @@ def duplicate_key_counts(df: DataFrame, keys: Sequence[Column | str], n_name: st
 
 # ---------------------------------------------------------------- cast
 
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _as_double(c: Column, dtype: str) -> Column:
-    """Numeric view of a raw value: numbers as they are, text read fully as a number."""
-    if dtype in ("double", "float"):
+    """Numeric view of a raw value: numbers as they are, text only if all of it writes a decimal number."""
+    if dtype != "string":
         return c.cast("double")
-    return c.try_cast("double")
+    return F.when(c.rlike(_NUMBER_TEXT), c.try_cast("double"))
 
 
 def cast_expr(name: str, dtype: str, target: str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from stratus.operators.components import connected_components
 from stratus.operators.spatial import within_radius
-from stratus.session import cut_lineage
 
 
 @pandas_udf(StringType())
@@ -47,33 +47,10 @@ def registry_problems(stations: DataFrame, site_km: float = 1.0) -> DataFrame:
     return s.select("station_id", problems.alias("problems")).where(F.size("problems") > 0)
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Component label (smallest member id) of every vertex of an undirected edge list (a, b).
-
-    Min-label propagation with DataFrame joins: each round a vertex takes the
-    smallest label among itself and its neighbours. The loop stops when a
-    round changes no label (checked with one distributed count per round);
-    every round's labels are checkpointed, so a round's plan is constant size.
-    """
-    e = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
-    for i in range(max_iter):
-        offers = e.join(labels, e["b"] == labels["v"]).select(F.col("a").alias("v"), F.col("label").alias("offer"))
-        new = (labels.join(offers.groupBy("v").agg(F.min("offer").alias("best")), "v", "left")
-               .select("v", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def colocated_groups(stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Stations sharing a site (links within ``radius_km``, chained): station_id, group_id, group_size."""
     comp = connected_components(site_links(stations, radius_km))
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (comp.join(sizes, "label").select(F.col("v").alias("station_id"), F.col("label").alias("group_id"),
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (comp.join(sizes, "component").select(F.col("id").alias("station_id"), F.col("component").alias("group_id"),
                                               "group_size")
             .where(F.col("group_size") >= 2))
