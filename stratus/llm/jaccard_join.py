@@ -15,7 +15,7 @@ apart, so no link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +29,7 @@ from stratus.operators.components import connected_components
 
 LEVEL_BITS = 21  # the table of shingle frequencies has so many address bits
 WINDOW_HASHES = 1 << 22
+PARITY_BITS = 1024
 
 
 def _text_bytes(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -73,26 +74,41 @@ def needed_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
+def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """False only for sets that can't be similar enough, by their ``size`` and ``odd`` columns.
+
+    Each class of shingles with different parities holds a shingle that only one of the sets has.
+    """
+    differ = sum((F.bit_count(a("odd")[i].bitwiseXOR(b("odd")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return ((F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * percent)
+            & (differ <= a("size") + b("size") - 2 * needed_overlap(a("size"), b("size"), percent)))
+
+
 def prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``key``, number of shingles, digest of the whole set, and the prefix in common order with its own digest."""
+    """``key``, number of shingles, digest of the whole set, its parities, and the prefix in common order with its own digest.
+
+    Parities tell for 1,024 classes of shingles whether the set has an odd number of them.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, wholes, marks, starts = [], [], [], []
+            sizes, wholes, marks, starts, odd = [], [], [], [], [np.zeros(0, np.uint8)]
             for t in _text_bytes(batch, 1):
                 h = shingle_set(t or b"", words)
                 n = len(h)
                 first = h[np.lexsort((h, levels[h >> np.uint64(64 - LEVEL_BITS)]))][:n - -(-n * percent // 100) + 1] if n else h
                 sizes.append(n)
+                odd.append(np.packbits(np.bincount((h % np.uint64(PARITY_BITS)).view(np.int64), minlength=PARITY_BITS) & 1))
                 wholes.append(blake2b(h.tobytes(), digest_size=16).digest() if n else None)
                 starts.append(first.view(np.int64))
                 marks.append(blake2b(first.tobytes(), digest_size=16).digest())
             offsets = np.cumsum([0, *map(len, starts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(wholes, pa.binary()), pa.array(marks, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64)), pa.array(np.concatenate(odd).view(np.int64))),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *starts])))],
-                ["id", "size", "whole", "mark", "prefix"])
+                ["id", "size", "whole", "mark", "odd", "prefix"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(sketch, "id long, size long, whole binary, mark binary, prefix array<long>")
+    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(sketch, "id long, size long, whole binary, mark binary, odd array<long>, prefix array<long>")
 
 
 def _texts_of(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame:
@@ -104,8 +120,11 @@ def _texts_of(docs: DataFrame, key: str, text: str, ids: DataFrame) -> DataFrame
     return found.where(likely_among(ids)(F.col("id"))).join(ids, "id", "left_semi")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Those of the stored pairs (a, b) whose texts are similar enough."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
+    texts = stored(_texts_of(docs, key, text, ids).dropDuplicates(["id"]), "texts")
+
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, other: pa.Array) -> pa.Array:
         out, last, held = [], None, None
@@ -137,54 +156,41 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = stored(prefixes(docs, key, text, words, percent, levels), "prefixes")
 
     # equal sets are one variant, named by its smallest id; equal prefixes and sizes make a group of variants
-    variants = (found.where("size > 0 and id is not null").groupBy("whole")
-                .agg(F.min("id").alias("variant"), F.first("size").alias("size"), F.first("mark").alias("mark"), F.first("prefix").alias("prefix")))
-    variants = stored(variants, "variants")
-    groups = variants.groupBy("size", "mark").agg(F.min("variant").alias("group"), F.count("*").alias("n_variants"), F.first("prefix").alias("prefix"))
-    grouped = groups.where("n_variants > 1").select("size", "mark", "group")
-    members = stored(variants.select("variant", "size", "mark").join(grouped, ["size", "mark"], "left")
-                     .select("variant", F.coalesce("group", "variant").alias("group")), "members")
+    variants = stored(found.where("size > 0 and id is not null").groupBy("whole").agg(
+        F.min("id").alias("variant"), *[F.first(c).alias(c) for c in ("size", "mark", "odd", "prefix")]), "variants")
+    groups = variants.groupBy("size", "mark").agg(F.min("variant").alias("group"), F.first("prefix").alias("prefix"))
+    members = stored(variants.join(groups.drop("prefix"), ["size", "mark"]).select("variant", "group", "size", "odd"), "members")
 
     # prefix shingles that more than one group has
-    token = Window.partitionBy("token")
     tokens = groups.select("group", "size", F.posexplode("prefix").alias("at", "token"))
-    tokens = tokens.withColumns({"first": F.min(F.struct("size", "group")).over(token.orderBy("size", "group")),
-                                 "next": F.lead("group").over(token.orderBy("size", "group"))})
-    tokens = stored(tokens.where((F.col("next").isNotNull()) | (F.col("first.group") != F.col("group")))
-                    .select("token", "group", "size", "at", F.col("first.group").alias("pivot"), F.col("first.size").alias("pivot_size")), "tokens")
-
-    candidates = tokens.select(F.col("group").alias("id")).unionAll(members.where("variant != group").select(F.explode(F.array("group", "variant")).alias("id")))
-    candidates = candidates.distinct()
-    in_groups = members.join(candidates.withColumnRenamed("id", "group"), "group", "left_semi").select(F.col("variant").alias("id")).distinct()
-    texts = stored(_texts_of(docs, key, text, stored(in_groups, "candidates")).dropDuplicates(["id"]), "texts")
-
-    # first step: each group with the one that most of its shared shingles lead to, and each variant with its group's first
-    votes = (tokens.where((F.col("pivot") != F.col("group")) & (F.col("pivot_size") * 100 >= F.col("size") * percent))
-             .groupBy("group", "pivot").agg(F.count("*").alias("n")))
-    chosen = votes.groupBy("group").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("a")).select("a", F.col("group").alias("b"))
+    tokens = stored(tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1").drop("n"), "tokens")
+
+    # first step: each shared shingle leads to the group with most shared shingles, which edits have changed least;
+    # each group meets the one that most of its shingles lead to, and each variant the first of its group
+    known = tokens.groupBy("group").agg(F.count("*").alias("n_shared")).join(members.select(F.col("variant").alias("group"), "odd"), "group")
+    lead = Window.partitionBy("token").orderBy(F.desc("n_shared"), "size", "group")
+    votes = tokens.join(known.drop("odd"), "group").withColumn("lead", F.first("group").over(lead)).where("lead != group").groupBy("group", "lead").agg(F.count("*").alias("n"))
+    first = members.where("variant = group").drop("variant")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    votes = (votes.join(first.alias("x"), votes["group"] == x("group")).join(first.alias("y"), votes["lead"] == y("group"))
+             .where(may_be_similar(x, y, percent)).select(votes["group"], votes["lead"], "n"))
+    chosen = votes.groupBy("group").agg(F.max_by("lead", F.struct("n", "lead")).alias("a")).select("a", F.col("group").alias("b"))
     within = members.where("variant != group").select(F.col("group").alias("a"), F.col("variant").alias("b"))
-    first_links = stored(_linked(chosen.unionAll(within), texts, words, percent), "first-links")
+    first_links = _linked(stored(chosen.unionAll(within), "first-pairs"), docs, key, text, words, percent)
     joined = stored(connected_components(first_links), "joined")
 
-    # second step: all candidates still apart
-    parts = members.join(joined.withColumnRenamed("id", "variant"), "variant", "left").select(
-        "variant", "group", F.coalesce("component", "variant").alias("part"))
-    units = stored(tokens.drop("pivot", "pivot_size").join(parts.select("group", "part").distinct(), "group"), "units")
+    # second step: all candidates still apart; groups whose members are in several parts count once for each
+    parts = stored(members.join(joined.withColumnRenamed("id", "variant"), "variant", "left").withColumn("part", F.coalesce("component", "variant")).drop("component"), "parts")
+    units = tokens.join(parts.select("group", "part").distinct(), "group")
     shares = units.groupBy("token", "part").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("token").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").select("token", "main")
-    apart = units.join(mixed, "token")
-    one, other = apart.where("part != main").alias("x"), apart.alias("y")
-    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    after = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("at"), y("at"))
-    near = (one.join(other, (x("token") == y("token")) & (x("part") != y("part"))
-                     & ((y("part") == y("main")) | (x("part") < y("part")))
-                     & (F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent)
-                     & (after >= needed_overlap(x("size"), y("size"), percent)))
-            .select(x("group").alias("ga"), x("part").alias("pa"), y("group").alias("gb"), y("part").alias("pb")).distinct())
-    # expand groups to the variants of either part
-    pairs = (near.join(parts.select(F.col("group").alias("ga"), F.col("part").alias("pa"), F.col("variant").alias("a")), ["ga", "pa"])
-             .join(parts.select(F.col("group").alias("gb"), F.col("part").alias("pb"), F.col("variant").alias("b")), ["gb", "pb"]).select("a", "b"))
-    second_links = _linked(pairs, texts, words, percent)
+    # expand groups to their members, which carry the parities
+    apart = stored(units.join(mixed, "token").join(parts.drop("size"), ["group", "part"]), "apart")
+    within_reach = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("at"), y("at")) >= needed_overlap(x("size"), y("size"), percent)
+    pairs = (apart.where("part != main").alias("x").join(apart.alias("y"), (x("token") == y("token")) & (x("part") != y("part"))
+                                                          & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent))
+             .select(x("variant").alias("a"), y("variant").alias("b")).distinct())
+    second_links = _linked(stored(pairs, "second-pairs"), docs, key, text, words, percent)
 
     # parts that a later link connects, then every document by its variant
     links = joined.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(second_links)
