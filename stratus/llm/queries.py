@@ -42,9 +42,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the token ids of all documents and read it back: each one's place, length and checksum."""
     docs = _table(spark, base_dir, "documents")
-    ids = token_archive.token_ids(F.col("text"), token_archive.default_tokenizer())
+    ids = token_archive.token_ids(F.col("text"), token_archive.default_tokenizer(), "<u2")
     path = work_dir(spark, "token-archive")
-    token_archive.write_archive(stored(docs.select("doc_id", ids.alias("ids")), "token-ids"), path, end_id=0)
+    token_archive.write_archive(stored(docs.select("doc_id", ids.alias("ids")), "token-ids"), path, end_id=0, kind="<u2")
     return token_archive.read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -46,11 +46,12 @@ def _byte_letters() -> dict[int, str]:
 class ByteTokenizer:
     """A byte-level tokenizer file that encodes whole texts; strings of special tokens count as text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kind: str = "<u4"):
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.kind, self.code = kind, {"<u2": "H", "<u4": "I"}[kind]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.parts: dict[str, bytes] = {"": b""}
         self.table = ChunkTable(self._words)
@@ -61,7 +62,7 @@ class ByteTokenizer:
             if len(self.parts) > self.table.limit:
                 self.parts = {"": b""}
             written = part.encode().decode("latin-1").translate(self.letters)
-            self.parts[part] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+            self.parts[part] = array(self.code, [t.id for t in self.model.tokenize(written)]).tobytes()
         return self.parts[part]
 
     def _words(self, words: list[str]) -> list[bytes]:
@@ -78,7 +79,7 @@ class ByteTokenizer:
         return [found[w] for w in words]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
         ids = self.table.ids(text or "")
@@ -86,17 +87,20 @@ class ByteTokenizer:
 
 
 @cache
-def tokenizer(path: str) -> ByteTokenizer:
+def tokenizer(path: str, kind: str = "<u4") -> ByteTokenizer:
     """One tokenizer, with its tables, for each worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return ByteTokenizer(path)
+    return ByteTokenizer(path, kind)
 
 
-def token_ids(text: Column, path: str) -> Column:
-    """Ids of each whole text as binary, little-endian unsigned 32-bit integers; a null text counts as empty."""
+def token_ids(text: Column, path: str, kind: str = "<u4") -> Column:
+    """Ids of each whole text as binary; a null text counts as empty.
+
+    Ids are little-endian unsigned integers of 32 bits, or of 16 bits (``<u2``) if the vocabulary allows.
+    """
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = tokenizer(path)
+        own = tokenizer(path, kind)
         return pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
 
     return encode(text)
@@ -132,7 +136,7 @@ def unpack_values(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 # --- writing and reading -------------------------------------------------------------------------------------
 
-def frequency_ranks(tokens: DataFrame, ids: str, extra: Column | None = None) -> DataFrame:
+def frequency_ranks(tokens: DataFrame, ids: str, kind: str = "<u4", extra: Column | None = None) -> DataFrame:
     """(rank, id) of all ids in a binary column, most frequent first, ties by id.
 
     ``extra``, if given, is one more id that each row counts once. There are as
@@ -142,7 +146,7 @@ def frequency_ranks(tokens: DataFrame, ids: str, extra: Column | None = None) ->
         total = np.zeros(1, np.int64)
         for batch in batches:
             for x in batch.column(0):
-                n = np.bincount(np.frombuffer(x.as_py(), "<u4"), minlength=len(total))
+                n = np.bincount(np.frombuffer(x.as_py(), kind), minlength=len(total))
                 n[:len(total)] += total
                 total = n
         used = np.flatnonzero(total)
@@ -155,28 +159,29 @@ def frequency_ranks(tokens: DataFrame, ids: str, extra: Column | None = None) ->
     return counts.select((F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1).alias("rank"), "id")
 
 
-def write_archive(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids", end_id: int | None = None) -> None:
+def write_archive(tokens: DataFrame, path: str, key: str = "doc_id", ids: str = "ids", end_id: int | None = None, kind: str = "<u4") -> None:
     """Write the ids of each row in ascending order of ``key`` (null first), ``end_id`` after each row's.
 
     Rows with equal keys stand in an order that their ids decide. ``tokens`` is
-    read three times, so give stored rows. ``path`` must be new.
+    read three times, so give stored rows; ``kind`` is the type of their ids. ``path`` must be new.
     """
     spark = tokens.sparkSession
-    frequency_ranks(tokens, ids, F.lit(end_id) if end_id is not None else None).coalesce(1).write.parquet(f"{path}/vocabulary")
+    frequency_ranks(tokens, ids, kind, F.lit(end_id) if end_id is not None else None).coalesce(1).write.parquet(f"{path}/vocabulary")
     id_of = _vocabulary(spark, path)
     rank_of = np.zeros(int(id_of.max(initial=0)) + 1, np.uint32)
     rank_of[id_of] = np.arange(len(id_of))
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    width = np.dtype(kind).itemsize
+    end = b"" if end_id is None else np.array([end_id], kind).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, block = TaskContext.get().partitionId(), 0, 0
         keys, held, size = [], [], 0
 
         def row() -> pa.RecordBatch:
-            control, data = pack_values(rank_of[np.frombuffer(b"".join(held), "<u4")])
+            control, data = pack_values(rank_of[np.frombuffer(b"".join(held), kind)])
             return pa.RecordBatch.from_arrays(
                 [pa.array([part]), pa.array([block]), pa.array([start]), pa.array([size]),
-                 pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int64())),
+                 pa.array([keys], pa.list_(pa.int64())), pa.array([[len(x) // width for x in held]], pa.list_(pa.int64())),
                  pa.array([control]), pa.array([data])],
                 ["part", "block", "start", "n_tokens", "keys", "lengths", "control", "data"])
 
@@ -184,7 +189,7 @@ def write_archive(tokens: DataFrame, path: str, key: str = "doc_id", ids: str =
             for k, x in zip(batch.column(0), batch.column(1)):
                 keys.append(k.as_py())
                 held.append((x.as_py() or b"") + end)
-                size += len(held[-1]) // 4
+                size += len(held[-1]) // width
                 if size >= BLOCK_TOKENS or len(held) >= BLOCK_TOKENS // 8:
                     yield row()
                     start, block = start + size, block + 1
@@ -222,7 +227,10 @@ def read_archive(spark: SparkSession, path: str, key: str = "doc_id") -> DataFra
                     [key, "start", "n_tokens", "ids"])
 
     # one row for each written partition: what all partitions before it hold
-    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    before, total = [], 0
+    for part, n in blocks.groupBy("part").agg(F.sum("n_tokens")).orderBy("part").collect():
+        before.append((part, total))
+        total += n
+    before = spark.createDataFrame(before, "part long, before long")
     placed = blocks.join(before, "part").select((F.col("start") + F.col("before")).alias("start"), "n_tokens", "keys", "lengths", "control", "data")
     return placed.mapInArrow(unpack, f"`{key}` long, start long, n_tokens long, ids binary")
