@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratus.llm.common import WORD_PATTERN, stored, unused_name
 
 MAX_COPIES = 3
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 WEIGHTS = (5, 2, 1)
 
 
