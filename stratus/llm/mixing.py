@@ -30,7 +30,7 @@ def quotas(sizes: list[float], weights: list[float], total: float, most: float =
         share = left / sum(weights[i] for i in open_)
         full = {i for i in open_ if share * weights[i] >= most * sizes[i]}
         for i in full or open_:
-            out[i] = most * sizes[i] if full else share * weights[i]
+            out[i] = float(most * sizes[i]) if full else share * weights[i]
         if not full:
             break
         left -= sum(out[i] for i in full)
