@@ -28,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents written like those labelled as bad."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
     return docs.where(quality.quality_of(F.col("text"), model) >= LEAST_QUALITY)
 
 

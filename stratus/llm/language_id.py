@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
 EDGE = 32  # a word edge counts as a blank
-SLICE_CHARS = 1 << 20  # texts are counted in slices, so a very long one needs no more memory
-FLUSH_GRAMS = 1 << 22
+SLICE_CHARS = 1 << 18  # texts are counted in slices, so a very long one needs no more memory
+FLUSH_GRAMS = 1 << 20
 
 
 @cache

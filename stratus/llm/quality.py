@@ -76,17 +76,20 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-        weights = np.log((len(counts) + 1) / ((counts > 0).sum(0) + 1)) + 0.1
-        x = _unit(np.log1p(counts) * weights)
+        used = counts.any(0)  # most pairs of classes never occur, and the others alone need a place in the decomposition
+        weights = np.zeros(counts.shape[1], np.float32)
+        weights[used] = np.log((len(counts) + 1) / ((counts[:, used] > 0).sum(0) + 1)) + 0.1
+        x = _unit(np.log1p(counts[:, used]) * weights[used])
         # range finder: a few power iterations from a fixed start give the leading singular vectors
-        y = x @ np.random.default_rng(0).standard_normal((x.shape[1], LATENT_SIZE + 16))
+        y = x @ np.random.default_rng(0).standard_normal((x.shape[1], LATENT_SIZE + 16), np.float32)
         for _ in range(4):
             q, _ = np.linalg.qr(y)
             y = x @ (x.T @ q)
         q, _ = np.linalg.qr(y)
-        projection = np.linalg.svd(q.T @ x, full_matrices=False)[2][:LATENT_SIZE].T
-        return cls(weights.astype(np.float32), projection.astype(np.float32),
-                   _unit(x @ projection).astype(np.float32), labels.astype(np.float32))
+        latent = np.linalg.svd(q.T @ x, full_matrices=False)[2][:LATENT_SIZE].T
+        projection = np.zeros((len(used), latent.shape[1]), np.float32)
+        projection[used] = latent
+        return cls(weights, projection, _unit(x @ latent), labels.astype(np.float32))
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of similarity-weighted votes for label 1; without any similar neighbour, the share of label 1."""
@@ -99,23 +102,35 @@ class NeighbourVote:
         return np.where(total > 0, (votes * self.labels[near]).sum(1) / np.maximum(total, 1e-30), self.labels.mean())
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
                 rows: int = SAMPLE_ROWS) -> NeighbourVote | None:
-    """Fit on at most ``rows`` labelled texts, chosen by a hash of their key.
+    """Fit on at most ``rows`` labelled documents, chosen by a hash of their key.
 
-    Rows with a null text or label teach nothing. None if no row is left.
+    Only keys are compared to choose them; then the texts of the chosen ones are read.
+    Rows with a null key, text or label teach nothing. Of several texts or labels with one key,
+    the smallest counts. None if no row is left.
     """
     @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([term_counts(t.as_py()).astype(np.float32).tobytes() for t in texts], pa.binary())
-
-    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    sample = (usable.select(F.xxhash64(key).alias("draw"), F.col(text).alias("t"), F.col(label).cast("double").alias("y"))
-              .orderBy("draw", "t", "y").limit(rows))
-    found = sample.select(terms("t").alias("x"), "y").collect()
-    if not found:
+        out = []
+        for t in texts:
+            counts = term_counts(t.as_py())
+            at = np.flatnonzero(counts)
+            out.append(np.concatenate([at, counts[at]]).astype(np.float32).tobytes())
+        return pa.array(out, pa.binary())
+
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("t"))
+    known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.min(F.col(label).cast("double")).alias("y"))
+    chosen = known.join(texts.select("key").distinct(), "key", "left_semi").orderBy(F.xxhash64("key"), "key").limit(rows)
+    sample = texts.join(F.broadcast(chosen), "key").groupBy("key", "y").agg(F.min("t").alias("t"))
+    found = sample.select("key", terms("t").alias("x"), "y").toArrow().sort_by("key")
+    if not found.num_rows:
         return None
-    return NeighbourVote.fit(np.stack([np.frombuffer(r.x, np.float32) for r in found]), np.array([r.y for r in found]))
+    counts = np.zeros((found.num_rows, TERMS), np.float32)
+    for row, x in zip(counts, found["x"]):
+        at, n = np.frombuffer(x.as_py(), np.float32).reshape(2, -1)
+        row[at.astype(np.int64)] = n
+    return NeighbourVote.fit(counts, found["y"].to_numpy())
 
 
 def quality_of(text: Column, model: NeighbourVote | None) -> Column:

@@ -33,8 +33,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     A score of 0.3 or more predicts label 1.
     """
     docs = _table(spark, base_dir, "documents").withColumn("held_out", id_remainder(F.col("doc_id"), 5) == 0)
-    labels = _table(spark, base_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = quality.fit_quality(docs.where(~F.col("held_out")), _table(spark, base_dir, "labels"))
     return (quality.score_quality(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 

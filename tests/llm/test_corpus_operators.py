@@ -191,6 +191,6 @@ def test_odd_texts_and_empty_tables(spark, docs):
     assert found.count() == docs.count() and {r.lang_pred for r in found.where("text is null or text = ''").collect()} == {"und"}
     nothing = language_id.learn_profiles(docs.limit(0))
     assert nothing.identify("some text") == ("und", 0.0)
-    assert quality.score_quality(docs, quality.fit_quality(docs.limit(0), label="score")).where("score = 0.5").count() == docs.count()
+    assert quality.score_quality(docs, quality.fit_quality(docs.limit(0), docs, label="score")).where("score = 0.5").count() == docs.count()
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0 and mixing.document_copies(docs.limit(0)).count() == 0
     assert zlib.crc32(b"") == 0 == shard_tree.sharded_documents(docs.where("text is null"), shard_tree.founded(2), shard_tree.founded(2)).first().text_crc32
