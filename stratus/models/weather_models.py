@@ -155,22 +155,42 @@ def reading_anomaly_score(series: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- climate types
 
+TEMPERATURES = [f"t{m:02d}" for m in range(1, 13)]
+PRECIPITATION = [f"p{m:02d}" for m in range(1, 13)]
+
+
+def fill_missing_months(profiles: DataFrame) -> DataFrame:
+    """Fill a station's missing months from the seasonal shape of all stations.
+
+    Temperatures are the usual ones of the month, moved by how much warmer the station is in
+    the months it has; precipitation is scaled by how much wetter it is. ``n_months`` counts months
+    with a temperature; stations without any are left out.
+    """
+    usual = profiles.agg(*[F.avg(c).alias(c) for c in TEMPERATURES + PRECIPITATION]).first().asDict()
+    for columns in (TEMPERATURES, PRECIPITATION):
+        known = [usual[c] for c in columns if usual[c] is not None]
+        usual |= {c: sum(known) / len(known) if known else 0.0 for c in columns if usual[c] is None}
+
+    def total(columns, value):
+        return sum((F.when(F.col(c).isNotNull(), value(c)).otherwise(0.0) for c in columns), F.lit(0.0))
+
+    months = total(TEMPERATURES, lambda c: F.lit(1.0))
+    warmer = total(TEMPERATURES, lambda c: F.col(c) - usual[c]) / months
+    expected = total(PRECIPITATION, lambda c: F.lit(usual[c]))
+    wetter = F.when(expected > 0, total(PRECIPITATION, F.col) / expected).otherwise(1.0)
+    return profiles.where(months > 0).select(
+        "station_id", *[F.coalesce(c, F.lit(usual[c]) + warmer).alias(c) for c in TEMPERATURES],
+        *[F.coalesce(c, F.lit(usual[c]) * wetter).alias(c) for c in PRECIPITATION], months.cast("int").alias("n_months"))
+
+
 def station_profiles(series: DataFrame) -> DataFrame:
     """Per station: 12 monthly mean temperatures and 12 monthly mean precipitation totals."""
     clim = monthly_climatology(series)
     t = clim.groupBy("station_id").pivot("month", list(range(1, 13))).agg(F.first("temp_mean"))
     p = clim.groupBy("station_id").pivot("month", list(range(1, 13))).agg(F.first("precip_mean_total"))
-    t = t.select("station_id", *[F.col(str(m)).alias(f"t{m:02d}") for m in range(1, 13)])
-    p = p.select("station_id", *[F.col(str(m)).alias(f"p{m:02d}") for m in range(1, 13)])
-    prof = t.join(p, "station_id")
-    tcols = [f"t{m:02d}" for m in range(1, 13)]
-    pcols = [f"p{m:02d}" for m in range(1, 13)]
-    tmean = F.aggregate(F.filter(F.array(*tcols), lambda x: x.isNotNull()), F.lit(0.0), lambda a, x: a + x) / \
-        F.size(F.filter(F.array(*tcols), lambda x: x.isNotNull()))
-    filled = prof.select("station_id", *[F.coalesce(F.col(c), tmean).alias(c) for c in tcols],
-                         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in pcols],
-                         F.size(F.filter(F.array(*tcols), lambda x: x.isNotNull())).alias("n_months"))
-    return filled.where(F.col("n_months") > 0)
+    t = t.select("station_id", *[F.col(str(m)).alias(c) for m, c in enumerate(TEMPERATURES, 1)])
+    p = p.select("station_id", *[F.col(str(m)).alias(c) for m, c in enumerate(PRECIPITATION, 1)])
+    return fill_missing_months(cut_lineage(t.join(p, "station_id")))
 
 
 def station_climate_clusters(series: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -46,9 +46,15 @@ def quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return lines.sparkSession.read.parquet(quarantine_path)
 
 
+def load_and_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Write readable records to ``folder``/records and damaged lines to ``folder``/damaged; returns the latter."""
+    landing.records_of_lines(lines, keep=["path", "landed_at"]).write.mode("overwrite").parquet(f"{folder}/records")
+    return quarantine(lines, f"{folder}/damaged")
+
+
 def quarantine_corrupt_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Damaged landed lines, written to a quarantine folder and read back."""
-    return quarantine(_lines(spark, base_dir), f"{work_dir(spark, 'quarantine')}/damaged")
+    """Damaged landed lines, written to a quarantine folder and read back; the records of all other lines are loaded."""
+    return load_and_quarantine(_lines(spark, base_dir), work_dir(spark, "quarantine"))
 
 
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
