@@ -8,12 +8,18 @@ results of all shards are merged.
 
 Largest inner product becomes smallest distance by one more dimension that gives
 all vectors of the index the same length.
+
+Equal vectors are one point of a graph, since edges among copies would lead nowhere
+else. The point keeps the ids of its copies, as many of the smallest as a search can return.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,9 +132,31 @@ def build_graph(x: np.ndarray, degree: int = DEGREE, beam: int = BEAM) -> np.nda
     return graph
 
 
-def build_index(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """Stored index: for each shard its vectors in order, with their neighbours' places in that order."""
-    vectors = stored(usable_vectors(rows, key, vector).withColumn("length", F.size("vector")), "vectors")
+def distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """(vector, ids) of the different vectors, with the ``most`` smallest ids of each in ascending order.
+
+    Every batch first gathers its own copies, so a vector that very many rows share stays small.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, copies = batch.column(0).to_numpy(), {}
+            for i, x in enumerate(batch.column(1)):
+                copies.setdefault(x.values.to_numpy(zero_copy_only=False).tobytes(), []).append(i)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1).take(pa.array([c[0] for c in copies.values()], pa.int64())),
+                 pa.array([np.sort(ids[c])[:most] for c in copies.values()], pa.list_(pa.int64()))], ["vector", "ids"])
+
+    gathered = vectors.select("id", "vector").mapInArrow(gather, "vector array<double>, ids array<long>")
+    return gathered.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, most).alias("ids"))
+
+
+def build_index(rows: DataFrame, key: str, vector: str, most: int = 20) -> DataFrame:
+    """Stored index for searches of up to ``most`` neighbours.
+
+    It holds for each shard its different vectors in order, with their ids and their neighbours' places in that order.
+    """
+    # one id more, as a search leaves out the query's own
+    vectors = stored(distinct_vectors(usable_vectors(rows, key, vector), most + 1).withColumns({"length": F.size("vector"), "id": F.col("ids")[0]}), "vectors")
     sizes = vectors.groupBy("length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"),
                                           F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("longest"))
 
@@ -141,9 +169,9 @@ def build_index(rows: DataFrame, key: str, vector: str) -> DataFrame:
         table = table.take(pa.array(order))
         return table.append_column("place", pa.array(np.arange(len(x)))).append_column("near", pa.array(list(graph.astype(np.int32)), pa.list_(pa.int32())))
 
-    dealt = vectors.join(sizes, "length").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
+    dealt = vectors.join(sizes, "length").withColumns({"shard": F.pmod(F.xxhash64("id"), "shards"), "most": F.lit(most)})
     return stored(dealt.groupBy("length", "shard").applyInArrow(
-        link, "length int, id long, vector array<double>, shards long, longest double, shard long, place long, near array<int>"), "graph")
+        link, "length int, vector array<double>, ids array<long>, id long, shards long, longest double, shard long, most int, place long, near array<int>"), "graph")
 
 
 def _level(x: np.ndarray, longest: float) -> np.ndarray:
@@ -156,7 +184,7 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int
     """(query_id, rank, id, score) of the ``k`` largest inner products found for each query, its own id left out.
 
     Equal scores go to the smaller id. Unusable query vectors have no results;
-    queries meet only vectors of their own length.
+    queries meet only vectors of their own length. ``k`` is at most what the index was built for.
     """
     asked = usable_vectors(queries, key, vector).withColumn("length", F.size("vector"))
     shards = index.groupBy("length").agg(F.max("shards").alias("shards"))
@@ -168,8 +196,12 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int
     def walk(shelf: pa.Table, query: pa.Table) -> pa.Table:
         if not len(shelf) or not len(query):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        if k > (most := shelf["most"][0].as_py()):
+            raise ValueError(f"the index was built for up to {most} neighbours, not {k}")
         shelf = shelf.sort_by("place")
-        exact, ids = matrix(shelf["vector"]), shelf["id"].to_numpy()
+        exact, copies = matrix(shelf["vector"]), shelf["ids"].combine_chunks()
+        ids, size = copies.flatten().to_numpy(), pa.compute.list_value_length(copies).to_numpy().astype(np.int64)
+        start = np.cumsum(size) - size
         x, graph = _level(exact, shelf["longest"][0].as_py()).astype(np.float32), matrix(shelf["near"])
         out = []
         for i in range(0, len(query), INSERT_ROWS):
@@ -178,12 +210,18 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int
             level = np.concatenate([q / np.linalg.norm(q, axis=1, keepdims=True), np.zeros((len(q), 1))], axis=1).astype(np.float32)
             found, _ = _beam(x, graph, level, np.array([0]), beam)
             score = np.einsum("qkd,qd->qk", exact[np.maximum(found, 0)], q)
-            names = ids[np.maximum(found, 0)]
-            score[(found < 0) | (names == own[:, None])] = -np.inf
-            order = np.lexsort((names, -score), axis=1)[:, :k]
-            names, score = np.take_along_axis(names, order, 1), np.take_along_axis(score, order, 1)
+            score[found < 0] = -np.inf
+            # each vector has an id, and one may be the query's own, so the k best ids are among k + 1 vectors
+            order = np.lexsort((ids[start[np.maximum(found, 0)]], -score), axis=1)[:, :k + 1]
+            found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
             r, c = np.nonzero(score > -np.inf)
-            out.append(pa.table({"query_id": own[r], "id": names[r, c], "score": score[r, c]}))
+            n = size[found[r, c]]
+            names = ids[np.repeat(start[found[r, c]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            r, score = np.repeat(r, n), np.repeat(score[r, c], n)
+            order = np.lexsort((names, -score, r))
+            order = order[names[order] != own[r[order]]]
+            order = order[np.arange(len(order)) - np.searchsorted(r[order], r[order]) < k]
+            out.append(pa.table({"query_id": own[r[order]], "id": names[order], "score": score[order]}))
         return pa.concat_tables(out)
 
     task = ["length", "shard", "block"]

@@ -166,6 +166,20 @@ def test_graph_search_finds_the_largest_products(spark):
     assert sum(hits) >= 0.9 * 5 * 190 and set(found) == set(range(190))
 
 
+def test_graph_search_finds_equal_vectors(spark):
+    x = np.random.default_rng(4).standard_normal((900, 8))
+    x[300:] = x[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    index = graph_search.build_index(rows, "vec_id", "embedding")
+    queries_ = rows.where("vec_id in (0, 300, 310, 899)")
+    found = defaultdict(list)
+    for r in graph_search.nearest(index, queries_, "vec_id", "embedding").orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.id)
+    product = x @ x[0]
+    want = sorted(range(900), key=lambda i: (-round(product[i], 9), i))
+    assert found == {q: [i for i in want if i != q][:20] for q in (0, 300, 310, 899)}
+
+
 def test_rules_and_distrust_judge_pages(spark):
     link = '<a href="https://bad.example.org/x">'
     rows = [(1, "http://WWW.Example.com/en/1?q", ""), (2, "http://a.example.com/en/1", ""), (3, "https://shop.com/", ""), (4, None, None), (5, "no url", ""),
