@@ -158,18 +158,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # equal sets are one variant, named by its smallest id; equal prefixes and sizes make a group of variants
     variants = stored(found.where("size > 0 and id is not null").groupBy("whole").agg(
         F.min("id").alias("variant"), *[F.first(c).alias(c) for c in ("size", "mark", "odd", "prefix")]), "variants")
-    groups = variants.groupBy("size", "mark").agg(F.min("variant").alias("group"), F.first("prefix").alias("prefix"))
-    members = stored(variants.join(groups.drop("prefix"), ["size", "mark"]).select("variant", "group", "size", "odd"), "members")
+    groups = variants.groupBy("size", "mark").agg(F.min("variant").alias("group"), F.first("prefix").alias("prefix"), (F.count("*") > 1).alias("several"))
+    members = stored(variants.join(groups.drop("prefix", "several"), ["size", "mark"]).select("variant", "group", "size", "odd"), "members")
 
-    # prefix shingles that more than one group has
-    tokens = groups.select("group", "size", F.posexplode("prefix").alias("at", "token"))
-    tokens = stored(tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1").drop("n"), "tokens")
+    # prefix shingles that more than one group has; the first shingle of a group with several variants also brings these together
+    tokens = groups.select("group", "size", "several", F.posexplode("prefix").alias("at", "token"))
+    tokens = stored(tokens.withColumn("shared", F.count("*").over(Window.partitionBy("token")) > 1).where("shared or several and at = 0").drop("several"), "tokens")
+    shared, tokens = tokens.where("shared").drop("shared"), tokens.drop("shared")
 
     # first step: each shared shingle leads to the group with most shared shingles, which edits have changed least;
     # each group meets the one that most of its shingles lead to, and each variant the first of its group
-    known = tokens.groupBy("group").agg(F.count("*").alias("n_shared")).join(members.select(F.col("variant").alias("group"), "odd"), "group")
+    known = shared.groupBy("group").agg(F.count("*").alias("n_shared")).join(members.select(F.col("variant").alias("group"), "odd"), "group")
     lead = Window.partitionBy("token").orderBy(F.desc("n_shared"), "size", "group")
-    votes = tokens.join(known.drop("odd"), "group").withColumn("lead", F.first("group").over(lead)).where("lead != group").groupBy("group", "lead").agg(F.count("*").alias("n"))
+    votes = shared.join(known.drop("odd"), "group").withColumn("lead", F.first("group").over(lead)).where("lead != group").groupBy("group", "lead").agg(F.count("*").alias("n"))
     first = members.where("variant = group").drop("variant")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     votes = (votes.join(first.alias("x"), votes["group"] == x("group")).join(first.alias("y"), votes["lead"] == y("group"))
@@ -188,7 +189,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     apart = stored(units.join(mixed, "token").join(parts.drop("size"), ["group", "part"]), "apart")
     within_reach = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("at"), y("at")) >= needed_overlap(x("size"), y("size"), percent)
     pairs = (apart.where("part != main").alias("x").join(apart.alias("y"), (x("token") == y("token")) & (x("part") != y("part"))
-                                                          & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent))
+                                                          & ((x("group") != y("group")) | (x("at") == 0)) & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent))
              .select(x("variant").alias("a"), y("variant").alias("b")).distinct())
     second_links = _linked(stored(pairs, "second-pairs"), docs, key, text, words, percent)
 

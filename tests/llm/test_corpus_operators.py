@@ -62,6 +62,19 @@ def test_similar_documents_equal_brute_force(docs, words, percent):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([None, *set(want.values())])
 
 
+def test_copies_link_through_a_text_that_no_other_resembles(spark):
+    # made-up triples: two texts each differ from a third by one word, and too much from each other
+    rng, parts = random.Random(6), [[], [], []]
+    for i in range(0, 90, 3):
+        text = _text(rng, 100).split(" ")
+        for k, at in enumerate((30, 60, None)):
+            parts[k].append((i + k, " ".join("edited" if j == at else w for j, w in enumerate(text))))
+    # no task reads two of a triple, so their shingles seem equally rare and many a triple has one prefix
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(sum(parts, []), 3), "doc_id long, text string")
+    found = jaccard_join.similar_documents(rows, words=3, percent=90).collect()
+    assert {r.id: r.component_id for r in found} == {i: i - i % 3 for i in range(90)}
+
+
 def test_long_texts_hash_as_short_ones(monkeypatch):
     text = _text(random.Random(1), 4000).encode()
     whole = shingle_set(text, 3)
