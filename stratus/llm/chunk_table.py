@@ -26,9 +26,9 @@ class ChunkTable(dict):
 
     def ids(self, text: str) -> bytes | None:
         """Joined ids of the text's words, or None if it has blanks other than single spaces and line feeds."""
-        words = (FIRST + text.replace("\n", " \n")).split(" ")
-        if len(text.split()) != len(words):
+        if not text or " ".join(text.split()) != text.replace("\n", " "):
             return None
+        words = (FIRST + text.replace("\n", " \n")).split(" ")
         new = [w for w in words if w not in self]
         if new:
             new = list(dict.fromkeys(new))

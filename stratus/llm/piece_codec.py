@@ -3,7 +3,8 @@
 The model marks word starts, and none of its pieces runs from a word into the
 next marker or over a line feed. So each distinct marked word is segmented once
 per worker, and its ids are joined back by position in every text. A model with
-pieces that do cross, or a text with runs of blanks, goes through the library whole.
+pieces that do cross, or a text with markers of its own or blanks other than single
+spaces and line feeds, goes through the library whole.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
-        ids = self.table.ids(text) if self.separable else None
+        ids = self.table.ids(text) if self.separable and MARKER not in text else None
         if ids is None:
             ids = _packed(self.pieces.encode(text))
         return self.begin + ids + self.end

@@ -27,7 +27,8 @@ def docs(spark):
     texts = [_text(rng, rng.randint(1, 120)) for _ in range(60)]
     long = _text(rng, 300).split(" ")
     family = [" ".join(long[:k] + ["edited"] + long[k + 1:]) for k in range(0, 300, 12)]
-    odd = [None, "", " ", "  two  blanks ", "a\nb\n\nc\td", "é ü ß 中文 😀 x", "it's don't 12 3,4 ...!", "<|endoftext|> </s>", "Z" * 5000, "One Two", "one two", "\n", "a b  c"]
+    odd = [None, "", " ", "  two  blanks ", "a\nb\n\nc\td", "é ü ß 中文 😀 x", "it's don't 12 3,4 ...!", "<|endoftext|> </s>", "Z" * 5000, "One Two", "one two", "\n", "a b  c",
+           "a \tb", "a\tb ", "a b\u00a0c", "a  b\u00a0c", "x▁ ▁y"]
     rows = [(i, t, random.Random(i).choice(["xx", "yy", None]), f"s{i % 4}" if i % 7 else None, "own") for i, t in enumerate(texts + family + odd + texts[:5])]
     return spark.createDataFrame([*rows, rows[0], (None, "no id here", None, None, None)], SCHEMA)
 
