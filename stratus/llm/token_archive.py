@@ -44,13 +44,13 @@ def _byte_letters() -> dict[int, str]:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file that encodes whole texts; strings of special tokens count as text."""
+    """A byte-level tokenizer file that encodes whole texts; strings of added tokens get the ids of these."""
 
     def __init__(self, path: str, kind: str = "<u4"):
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind, self.code = kind, {"<u2": "H", "<u4": "I"}[kind]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.parts: dict[str, bytes] = {"": b""}
@@ -82,8 +82,9 @@ class ByteTokenizer:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
-        ids = self.table.ids(text or "")
-        return self._whole([text or ""])[0] if ids is None else ids
+        text = text or ""
+        ids = None if any(x in text for x in self.added) else self.table.ids(text)
+        return self._whole([text])[0] if ids is None else ids
 
 
 @cache

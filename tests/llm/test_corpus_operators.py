@@ -88,7 +88,6 @@ def test_archive_gives_back_the_tokenizer_ids(spark, docs, scratch_dir):
 
     path = token_archive.default_tokenizer()
     own = tokenizers.Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     ids = docs.select("doc_id", token_archive.token_ids(docs.text, path).alias("ids"))
     token_archive.write_archive(ids, f"{scratch_dir}/archive", end_id=0)
     found = token_archive.read_archive(spark, f"{scratch_dir}/archive").orderBy("start").collect()
