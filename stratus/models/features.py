@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.operators.spatial import within_radius
+from stratus.session import cut_lineage
+
+PRIOR_COUNT = 5  # the wider statistics weigh as much as so many values
 
 
 def with_calendar(series: DataFrame) -> DataFrame:
@@ -18,7 +21,7 @@ def with_calendar(series: DataFrame) -> DataFrame:
 
 
 def station_climatology(series: DataFrame, value: str, keys=("station_id", "month", "hour"),
-                        min_count: int = 5) -> DataFrame:
+                        min_count: int = 1) -> DataFrame:
     """Mean, sample standard deviation and count of ``value`` per station, month and hour of day."""
     v = F.col(value).cast("double")
     g = series.groupBy(*keys).agg(F.avg(v).alias(f"{value}_mean"), F.stddev_samp(v).alias(f"{value}_sd"),
@@ -26,6 +29,20 @@ def station_climatology(series: DataFrame, value: str, keys=("station_id", "mont
     return g.withColumn(f"{value}_mean", F.when(F.col(f"{value}_n") >= min_count, F.col(f"{value}_mean")))
 
 
+def blended_climatology(series: DataFrame, value: str) -> DataFrame:
+    """:func:`station_climatology` whose means blend with the station's, and these with the whole archive's, by their counts.
+
+    A station's month and hour without values has no mean. ``usual`` is the archive's mean.
+    """
+    mean, n = F.col(f"{value}_mean"), F.col(f"{value}_n")
+    clim = cut_lineage(station_climatology(series, value))
+    stations = clim.groupBy("station_id").agg(F.coalesce(F.sum(mean * n), F.lit(0.0)).alias("__sum"), F.sum(n).alias("__n"))
+    usual = F.lit(clim.agg(F.sum(mean * n) / F.nullif(F.sum(n), F.lit(0))).first()[0]).cast("double")
+    station = (F.col("__sum") + PRIOR_COUNT * usual) / (F.col("__n") + PRIOR_COUNT)
+    return (clim.join(stations, "station_id").withColumn(f"{value}_mean", (mean * n + PRIOR_COUNT * station) / (n + PRIOR_COUNT))
+            .withColumn("usual", usual).drop("__sum", "__n"))
+
+
 def neighbour_mean(series: DataFrame, stations: DataFrame, value: str, radius_km: float = 150.0) -> DataFrame:
     """Per (station, obs_time): inverse-distance mean of ``value`` at other stations within ``radius_km``.
 

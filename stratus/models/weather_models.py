@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.fields import WEATHER_CONDITIONS
-from stratus.models.features import neighbour_hours, neighbour_mean, station_climatology, with_calendar
+from stratus.models.features import PRIOR_COUNT, blended_climatology, neighbour_hours, neighbour_mean, station_climatology, with_calendar
 from stratus.operators.clean import is_finite
 from stratus.operators.series import monthly_climatology
 from stratus.session import cut_lineage
@@ -66,12 +66,12 @@ def predict_weather_condition(series: DataFrame) -> DataFrame:
 
 def _temperature_frame(series: DataFrame, stations: DataFrame) -> DataFrame:
     s = with_calendar(series)
-    clim = station_climatology(s, "temperature")
+    clim = blended_climatology(s, "temperature")
     own = neighbour_hours(s, "temperature", (-1, 1))
     nbr = neighbour_mean(s, stations, "temperature")
     j = (s.join(clim, ["station_id", "month", "hour"], "left").join(own, ["station_id", "obs_time"], "left")
          .join(nbr, ["station_id", "obs_time"], "left"))
-    base = F.coalesce(F.col("temperature_mean"), F.col("temperature_nbr"), F.lit(15.0))
+    base = F.coalesce(F.col("temperature_mean"), F.col("temperature_nbr"), F.col("usual"), F.lit(15.0))
     feats = {
         "x_clim": base,
         "x_prev": F.coalesce(F.col("temperature_prev1"), base),
@@ -115,9 +115,6 @@ def impute_missing_temperature(series: DataFrame, stations: DataFrame) -> DataFr
 ANOMALY_VARIABLES = ("temperature", "dewPoint", "pressure", "relativeHumidity", "windSpeed")
 
 
-PRIOR_COUNT = 5  # the wider statistics weigh as much as so many values
-
-
 def reading_anomaly_score(series: DataFrame) -> DataFrame:
     """Per clean hour: z-scores against the station's values for the same month and hour of day.
 

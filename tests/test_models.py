@@ -43,6 +43,15 @@ def test_imputer_beats_climatology_on_held_out_hours(spark, data_root):
     assert rmse < base_err
 
 
+def test_short_records_keep_their_own_climatology(spark):
+    # made-up hours: a warm station with three days, a cool one far away with thirty
+    rows = [(s, dt.datetime(2024, 7, d, 12), t, None) for s, days, t in (("warm", 3, 30.0), ("cool", 30, 10.0)) for d in range(1, days + 1)]
+    series = spark.createDataFrame(rows, "station_id string, obs_time timestamp, temperature double, dewPoint double")
+    stations = spark.createDataFrame([("warm", 0.0, 0.0), ("cool", 60.0, 90.0)], "station_id string, latitude double, longitude double")
+    found = {r.station_id: r.x_clim for r in wm._temperature_frame(series, stations).collect()}
+    assert found["warm"] > 20 and abs(found["cool"] - 10) < 1
+
+
 def test_anomaly_score_ranks_a_made_up_outlier_first(spark):
     # made-up series for the test: one station, 20 days of mild hours, one absurd reading
     rows = []
