@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import (cover_tree, graph_search, host_trust, jaccard_join, language_id, mixing, piece_codec, quality, shard_tree,
-                         token_archive)
+from stratus.llm import (cover_tree, graph_search, host_trust, jaccard_join, language_id, mixing, piece_codec, quality, repeated_passages,
+                         shard_tree, token_archive, vector_codes)
 from stratus.llm.common import id_remainder, stored
+from stratus.llm.vectors import finite
 from stratus.session import work_dir
 
 
@@ -95,3 +96,22 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     index = graph_search.build_index(vectors, "vec_id", "embedding")
     found = graph_search.nearest(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and runs that every document loses when strings of 100 bytes stay only where they occur first."""
+    found = repeated_passages.without_repeats(_table(spark, base_dir, "documents"))
+    kept, removed = F.length("kept").cast("long"), F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)")
+    return found.select("doc_id", (kept + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, its error, and the errors summed over its label."""
+    vectors = _table(spark, base_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors, "vec_id", "embedding")
+    coded = vectors.where(finite(F.col("embedding"))).select("vec_id", "label", vector_codes.vector_code(F.col("embedding"), books).alias("found"))
+    coded = stored(coded.select("vec_id", "label", "found.*"), "codes")
+    sums = stored(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return (coded.join(sums, F.col("label").eqNullSafe(F.col("of_label")), "left")
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")))
