@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("station_meta", "fetch_requests", "hourly_obs", "landed_lines", "weather_docs")
+TABLES = ("station_meta", "fetch_requests", "hourly_obs", "landed_lines", "weather_docs", "embeddings")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
