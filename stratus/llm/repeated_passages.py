@@ -87,7 +87,9 @@ def cut_pieces(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndar
         # a piece ends where the key changes, where a text ends, and where its last string begins
         edges = np.concatenate([ends, ends - length + 1]) - at
         turns = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, edges[(edges > 0) & (edges < len(key))]])
-        turns = np.unique(np.concatenate([turns, np.arange(0, len(key), PIECE_STRINGS)]) if np.diff(np.sort(turns), append=len(key)).max() > PIECE_STRINGS else turns)
+        turns = np.unique(turns)
+        size, cuts = np.diff(turns, append=len(key)), np.arange(0, len(key), PIECE_STRINGS)
+        turns = np.union1d(turns, cuts[size[np.searchsorted(turns, cuts, "right") - 1] > PIECE_STRINGS])
         whole = at + turns + length <= ends[np.searchsorted(ends, at + turns, "right")]
         keys.append(key[turns][whole])
         starts.append(at + turns[whole])
