@@ -115,7 +115,7 @@ def _shared_keys(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
-    """(key, id, start, text, own) of all pieces whose key may occur more than once; ``own`` if a piece may repeat a string itself."""
+    """(key, id, start, end, text, own) of all pieces whose key may occur more than once; ``own`` if a piece may repeat a string itself."""
     table = _shared_keys(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +126,12 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
             known = (table[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) == 1
             key, start, n, own = key[known], start[known], n[known], own[known]
             owner, raw = np.searchsorted(ends, start, "right") - 1, data.tobytes()
-            texts = pa.array([raw[a:b] for a, b in zip(start.tolist(), (start + n + length - 1).tolist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0).take(pa.array(owner)), pa.array(start - ends[owner]), texts, pa.array(own)],
-                                             ["key", "id", "start", "text", "own"])
+            end = start + n + length - 1
+            texts = pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0).take(pa.array(owner)), pa.array(start - ends[owner]), pa.array(end - ends[owner]), texts, pa.array(own)],
+                                             ["key", "id", "start", "end", "text", "own"])
 
-    return docs.select("id", "text").mapInArrow(cut, "key long, id long, start long, text binary, own boolean")
+    return docs.select("id", "text").mapInArrow(cut, "key long, id long, start long, end long, text binary, own boolean")
 
 
 def _later(rows: DataFrame, first: DataFrame) -> DataFrame:
@@ -197,10 +198,13 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     """(id, start, end) of stretches of bytes that begin earlier too, for documents (id, text); stretches may overlap."""
     pieces = stored(_pieces(docs, length), "pieces")
     first = stored(pieces.groupBy("key", "text").agg(F.min(F.struct("id", "start")).alias("at"), F.bool_or("own").alias("own")).select("key", "text", "own", "at.*"), "first-pieces")
-    copies = _later(pieces, first.select("id", "start")).select("id", "start", (F.col("start") + F.length("text")).alias("end"))
+    copies = _later(pieces.select("id", "start", "end"), first.select("id", "start"))
 
-    crowded = stored(first.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select(F.col("key").alias("id")), "crowded")
-    tasks = max(1, -(-first.count() // TASK_PIECES))
+    # most keys have one piece that repeats nothing of itself, so there is nothing to compare
+    keys = stored(first.groupBy(F.col("key").alias("id")).agg(F.count("*").alias("n"), F.bool_or("own").alias("own")).where("n > 1 or own"), "piece-keys")
+    first = first.where(likely_among(keys)(F.col("key")))
+    crowded = keys.where(F.col("n") > CROWDED)
+    tasks = max(1, -(-(keys.agg(F.sum("n")).first()[0] or 0) // TASK_PIECES))
     if crowded.isEmpty():
         return copies.unionAll(_compared(first, tasks, length))
     # the test may take other keys as crowded too, but always all pieces of a key
