@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_tools: dict[tuple, Any] = {}
+
+
+def spare_memory() -> None:
+    """Give back what a worker process holds beyond its task: the last tool, and freed memory that allocators keep.
+
+    Spark uses a worker for many stages, and an executor has several, so what each keeps adds up.
+    """
+    _tools.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def worker_tool(make: Callable, *args: Any) -> Any:
+    """``make(*args)``, kept for the further tasks of this worker process until another tool is asked for."""
+    if (make, *args) not in _tools:
+        spare_memory()
+        _tools[make, *args] = make(*args)
+    return _tools[make, *args]
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id as text, modulo ``modulus``: a stable split of documents; a null id gives 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus, F.lit(0))

@@ -16,6 +16,7 @@ apart, so no link between components is missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -23,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.common import likely_among, stored, unused_name
+from stratus.llm.common import likely_among, spare_memory, stored, unused_name
 from stratus.llm.shingles import shingle_set
 from stratus.operators.components import connected_components
 
 LEVEL_BITS = 21  # the table of shingle frequencies has so many address bits
-WINDOW_HASHES = 1 << 22
+WINDOW_HASHES = 1 << 21
 PARITY_BITS = 1024
+SHORT_BITS = 256  # parities that rows of the join by shingles carry; they have to divide the others
 
 
 def _text_bytes(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -50,6 +52,7 @@ def shingle_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
             h, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(h[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
+        spare_memory()
         for batch in batches:
             for t in _text_bytes(batch, 0):
                 if t and (key := blake2b(t, digest_size=16).digest()) not in seen:
@@ -60,6 +63,8 @@ def shingle_levels(docs: DataFrame, text: str, words: int) -> np.ndarray:
                         yield flush()
                         held, size, seen = [], 0, set()
         yield flush()
+        held, seen = [], set()
+        spare_memory()
 
     counts = docs.select(text).mapInArrow(shared, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     level = (F.floor(F.log2("n") * 4) + 1).cast("int")
@@ -74,22 +79,29 @@ def needed_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
-def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int, bits: int = PARITY_BITS) -> Column:
     """False only for sets that can't be similar enough, by their ``size`` and ``odd`` columns.
 
     Each class of shingles with different parities holds a shingle that only one of the sets has.
     """
-    differ = sum((F.bit_count(a("odd")[i].bitwiseXOR(b("odd")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    differ = sum((F.bit_count(a("odd")[i].bitwiseXOR(b("odd")[i])) for i in range(bits // 64)), F.lit(0))
     return ((F.least(a("size"), b("size")) * 100 >= F.greatest(a("size"), b("size")) * percent)
             & (differ <= a("size") + b("size") - 2 * needed_overlap(a("size"), b("size"), percent)))
 
 
+def short_parities(odd: Column) -> Column:
+    """Parities of fewer and larger classes: each is made of several, whose parities add up."""
+    words, out = PARITY_BITS // 64, SHORT_BITS // 64
+    return F.array(*[reduce(Column.bitwiseXOR, [odd[i] for i in range(at, words, out)]) for at in range(out)])
+
+
 def prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """``key``, number of shingles, digest of the whole set, its parities, and the prefix in common order with its own digest.
 
     Parities tell for 1,024 classes of shingles whether the set has an odd number of them.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spare_memory()
         for batch in batches:
             sizes, wholes, marks, starts, odd = [], [], [], [], [np.zeros(0, np.uint8)]
             for t in _text_bytes(batch, 1):
@@ -162,15 +174,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     members = stored(variants.join(groups.drop("prefix", "several"), ["size", "mark"]).select("variant", "group", "size", "odd"), "members")
 
     # prefix shingles that more than one group has; the first shingle of a group with several variants also brings these together
-    tokens = groups.select("group", "size", "several", F.posexplode("prefix").alias("at", "token"))
+    tokens = groups.select("group", "several", F.posexplode("prefix").alias("at", "token"))
     tokens = stored(tokens.withColumn("shared", F.count("*").over(Window.partitionBy("token")) > 1).where("shared or several and at = 0").drop("several"), "tokens")
     shared, tokens = tokens.where("shared").drop("shared"), tokens.drop("shared")
 
     # first step: each shared shingle leads to the group with most shared shingles, which edits have changed least;
     # each group meets the one that most of its shingles lead to, and each variant the first of its group
-    known = shared.groupBy("group").agg(F.count("*").alias("n_shared")).join(members.select(F.col("variant").alias("group"), "odd"), "group")
+    known = shared.groupBy("group").agg(F.count("*").alias("n_shared")).join(members.select(F.col("variant").alias("group"), "size"), "group")
     lead = Window.partitionBy("token").orderBy(F.desc("n_shared"), "size", "group")
-    votes = shared.join(known.drop("odd"), "group").withColumn("lead", F.first("group").over(lead)).where("lead != group").groupBy("group", "lead").agg(F.count("*").alias("n"))
+    votes = shared.join(known, "group").withColumn("lead", F.first("group").over(lead)).where("lead != group").groupBy("group", "lead").agg(F.count("*").alias("n"))
     first = members.where("variant = group").drop("variant")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     votes = (votes.join(first.alias("x"), votes["group"] == x("group")).join(first.alias("y"), votes["lead"] == y("group"))
@@ -185,12 +197,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     units = tokens.join(parts.select("group", "part").distinct(), "group")
     shares = units.groupBy("token", "part").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("token").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").select("token", "main")
-    # expand groups to their members, which carry the parities
-    apart = stored(units.join(mixed, "token").join(parts.drop("size"), ["group", "part"]), "apart")
+    # expand groups to their members, which carry short parities
+    apart = stored(units.join(mixed, "token").join(parts.withColumn("odd", short_parities(F.col("odd"))), ["group", "part"]), "apart")
     within_reach = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("at"), y("at")) >= needed_overlap(x("size"), y("size"), percent)
     pairs = (apart.where("part != main").alias("x").join(apart.alias("y"), (x("token") == y("token")) & (x("part") != y("part"))
-                                                          & ((x("group") != y("group")) | (x("at") == 0)) & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent))
+                                                          & ((x("group") != y("group")) | (x("at") == 0)) & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent, SHORT_BITS))
              .select(x("variant").alias("a"), y("variant").alias("b")).distinct())
+    pairs = stored(pairs, "near-pairs")
+    pairs = (pairs.join(members.alias("x"), F.col("a") == x("variant")).join(members.alias("y"), F.col("b") == y("variant"))
+             .where(may_be_similar(x, y, percent)).select("a", "b"))
     second_links = _linked(stored(pairs, "second-pairs"), docs, key, text, words, percent)
 
     # parts that a later link connects, then every document by its variant

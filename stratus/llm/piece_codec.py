@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratus.llm.chunk_table import FIRST, ChunkTable
+from stratus.llm.common import worker_tool
 
 MARKER = "▁"
 MODEL_NAME = "piece_bpe_32k.model"
@@ -64,17 +64,17 @@ class PieceCodec:
         return self.pieces.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-@cache
 def codec(model: str) -> PieceCodec:
     """One codec, with its table, for each worker process."""
-    return PieceCodec(model)
+    return worker_tool(PieceCodec, model)
 
 
 def encode_pieces(text: Column, model: str) -> Column:
     """Ids of each whole text as binary; a null text counts as empty."""
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([codec(model).encode(t.as_py()) for t in texts], pa.binary())
+        own = codec(model)
+        return pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
 
     return encode(text)
 
@@ -83,7 +83,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
     """Text of each binary of ids; null stays null."""
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        return pa.array([codec(model).decode(x.as_py()) if x.is_valid else None for x in batch], pa.string())
+        own = codec(model)
+        return pa.array([own.decode(x.as_py()) if x.is_valid else None for x in batch], pa.string())
 
     return decode(ids)
 
