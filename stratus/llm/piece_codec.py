@@ -46,7 +46,7 @@ class PieceCodec:
                           and self.pieces.encode("\na", out_type=str) == [MARKER, "<0x0A>", "a"]
                           and self.pieces.encode("Ａ  b ", out_type=str)[-1] == MARKER)
         self.begin, self.end = _packed([self.pieces.bos_id()]), _packed([self.pieces.eos_id()])
-        self.table = ChunkTable(self._words)
+        self.table = ChunkTable(self._words, 150_000)
 
     def _words(self, words: list[str]) -> list[bytes]:
         # the library puts a marker before each; a word after a line feed has none, so that one goes again
