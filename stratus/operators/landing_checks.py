@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.fields import RAW_FIELDS
-from stratus.sources.landing import classify_lines, records_of_lines
+from stratus.sources.landing import line_records, records_of_lines
 
 
 def column_report(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
@@ -28,9 +28,10 @@ def schema_drift(lines: DataFrame, fields=RAW_FIELDS) -> DataFrame:
     Keys are reduced to distinct (path, key) pairs before they are gathered per
     file, so the per-file lists hold at most the distinct key names.
     """
-    per_line = classify_lines(lines).groupBy("path").agg(
-        F.count_if("damaged").alias("n_damaged"),
-        F.sum(F.coalesce(F.size("__elements"), F.lit(0))).cast("long").alias("n_records"))
+    sized = lines.select("path", "line", F.size(line_records(F.col("line"))).alias("n"))
+    per_line = sized.groupBy("path").agg(
+        F.count_if((F.col("line") != "") & F.coalesce(F.col("n") < 0, F.lit(True))).alias("n_damaged"),
+        F.sum(F.greatest(F.coalesce("n", F.lit(0)), F.lit(0))).cast("long").alias("n_records"))
     keys = (records_of_lines(lines, keep=["path"], with_keys=True)
             .select("path", F.explode("keys").alias("key")).distinct()
             .groupBy("path").agg(F.collect_set("key").alias("keys")))

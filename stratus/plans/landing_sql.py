@@ -17,18 +17,23 @@ SELECT path, line, landed_at,
        ELSE 'damaged' END AS kind
 FROM landed_lines"""
 
-# One row per record: the line's columns, the record's position and its JSON text.
-RECORDS = f"""
+def records_sql(text: str = "line") -> str:
+    """One row per record: the line's columns, the record's position and its JSON text, read from ``text``."""
+    records = f"CASE WHEN kind = 'object' THEN [CAST({text} AS JSON)] ELSE json_extract({text}, '$[*]') END"
+    return f"""
 SELECT path, line, landed_at, e.pos - 1 AS element, e.rec
-FROM ({LINE_KINDS}) l,
-LATERAL (SELECT unnest(CASE WHEN kind = 'object' THEN [CAST(line AS JSON)] ELSE json_extract(line, '$[*]') END) AS rec,
-                generate_subscripts(CASE WHEN kind = 'object' THEN [CAST(line AS JSON)] ELSE json_extract(line, '$[*]') END, 1) AS pos) e
+FROM ({LINE_KINDS}) l, LATERAL (SELECT unnest({records}) AS rec, generate_subscripts({records}, 1) AS pos) e
 WHERE kind IN ('object', 'array')"""
 
+
+RECORDS = records_sql()
+# Numbers in quotes, since the JSON functions would respell them.
+_QUOTED = r"""regexp_replace(line, '(:\s*)(-?\d[0-9.eE+-]*)(\s*[,}])', '\1"\2"\3', 'g')"""
+
 _TEXT = ", ".join(f"json_extract_string(rec, '$.{f}') AS {f}" for f in _FIELDS)
 
 READ_RAW_JSON_SQL = f"""
-SELECT path, {_TEXT}, CAST(NULL AS VARCHAR) AS corrupt_record FROM ({RECORDS})
+SELECT path, {_TEXT}, CAST(NULL AS VARCHAR) AS corrupt_record FROM ({records_sql(_QUOTED)})
 UNION ALL
 SELECT path, {', '.join(f'CAST(NULL AS VARCHAR) AS {f}' for f in _FIELDS)}, line AS corrupt_record
 FROM ({LINE_KINDS}) WHERE kind = 'damaged'"""

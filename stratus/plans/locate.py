@@ -113,3 +113,8 @@ def station_registry_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def colocated_station_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations reporting from practically the same site under different ids."""
     return registry.colocated_groups(_t(spark, base_dir, "station_meta"))
+
+
+def plan_fetch_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches to fetch from each station so that every usable request is served and no hour is fetched twice."""
+    return rq.merged_windows(rq.served_windows(_t(spark, base_dir, "fetch_requests"), _t(spark, base_dir, "station_meta")))

@@ -114,3 +114,12 @@ WITH RECURSIVE e AS ({_SITE_PAIRS}),
 reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a)
 SELECT a AS station_id, least(a, min(b)) AS group_id, count(DISTINCT b) AS group_size
 FROM reach GROUP BY a"""
+
+PLAN_FETCH_WINDOWS_SQL = f"""
+WITH w AS ({SERVED_WINDOWS}),
+o AS (SELECT *, max(window_end) OVER (PARTITION BY station_id ORDER BY window_start, window_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM w),
+g AS (SELECT *, sum(CASE WHEN latest IS NULL OR window_start > latest THEN 1 ELSE 0 END)
+        OVER (PARTITION BY station_id ORDER BY window_start, window_end ROWS UNBOUNDED PRECEDING) AS run FROM o)
+SELECT station_id, min(window_start) AS fetch_start, max(window_end) AS fetch_end, count(*) AS n_requests,
+  sum(epoch_us(window_end) - epoch_us(window_start)) / 3.6e9 AS requested_hours, (epoch_us(max(window_end)) - epoch_us(min(window_start))) / 3.6e9 AS fetch_hours
+FROM g GROUP BY station_id, run"""
