@@ -14,8 +14,8 @@ from stratus.functions.fields import RAW_FIELDS
 from stratus.operators.clean import clean_measurements, deduplicate, rename_columns, tag_from_registry
 from stratus.operators.landing_checks import column_report as _column_report
 from stratus.operators.landing_checks import schema_drift
-from stratus.plans.etl import ETL_COLUMNS
-from stratus.session import work_dir
+from stratus.plans.etl import ETL_COLUMNS, run_weather_etl
+from stratus.session import cut_lineage, work_dir
 from stratus.sources import landing
 from stratus.sources.sink import append_documents, as_documents
 from stratus.sources.tables import read_table
@@ -94,6 +94,18 @@ def run_ingest(lines: DataFrame, stations: DataFrame, quarantine_path: str, resu
     return written
 
 
+def ingest_array_files(spark: SparkSession, paths: list[str], stations: DataFrame, folder: str, sink_path: str | None = None) -> DataFrame:
+    """Clean documents from files that each hold one JSON array over many lines, appended to the sink.
+
+    Files that can't be read are set aside in ``folder``/damaged. Absent paths and empty files are no data; without any record nothing is written.
+    """
+    found = cut_lineage(landing.read_array_files(spark, paths))  # so that files are parsed once
+    damaged = found.where("corrupt_record is not null").select("corrupt_record")
+    if not damaged.isEmpty():
+        damaged.write.mode("append").parquet(f"{folder}/damaged")
+    return run_weather_etl(found.where("corrupt_record is null").drop("corrupt_record"), stations, f"{folder}/result", sink_path or f"{folder}/sink")
+
+
 def ingest_landed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing turned into clean documents, appended to a fresh sink folder."""
     root = work_dir(spark, "ingest")
