@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_tasks(df: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` for work on ``groups`` groups that take long: Spark leaves a stated number of partitions as it is.
+
+    Otherwise it merges small ones, and a few tasks do all the work. There are more partitions than groups, so few groups share one.
+    """
+    return df.repartition(max(1, min(4 * groups, 10_000)), *keys)
+
+
 _tools: dict[tuple, Any] = {}
 
 

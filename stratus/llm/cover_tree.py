@@ -17,7 +17,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import stored
+from stratus.llm.common import in_tasks, stored
 from stratus.llm.vectors import matrix, usable_vectors
 from stratus.operators.components import connected_components
 
@@ -84,13 +84,34 @@ class Tree:
         return own[order[np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]], n
 
 
+class Forest:
+    """Which of some numbered things are connected, as a tree of each group's members below its smallest."""
+
+    def __init__(self, n: int):
+        self.top = np.arange(n)
+
+    def join(self, p: np.ndarray, q: np.ndarray) -> None:
+        """Connect each of ``p`` with the one of ``q`` beside it."""
+        while len(p):
+            while not np.array_equal(above := self.top[self.top], self.top):
+                self.top = above
+            p, q = self.top[p], self.top[q]
+            apart = p != q
+            p, q = p[apart], q[apart]
+            np.minimum.at(self.top, np.maximum(p, q), np.minimum(p, q))
+
+
 def close_pairs(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number of links of each vector of ``a`` and of ``b``, and pairs of ids (two rows) that connect all linked ones.
 
+    There are fewer of these pairs than vectors, however many links there are: links are counted, and
+    each only joins the groups of its vectors.
+
     If both are the same tree, each pair counts for both its vectors, in the two arrays together.
     """
     same, reach = a is b, float(np.sqrt(2 - 2 * cosine))
-    links = [np.zeros((2, 0), np.int64)]
+    base = 0 if same else len(a.x)  # the vectors of b are numbered after those of a
+    forest = Forest(base + len(b.x))
     counts = [np.zeros(a.owner.shape, np.int64), np.zeros(b.owner.shape, np.int64)]
     last = len(a.owner) - 1
 
@@ -112,7 +133,7 @@ def close_pairs(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray
             u_, v_ = u[whole], v[whole]
             np.add.at(counts[0][level], u_, np.where(one, a.size[level][u_] - 1, b.size[level][v_]))
             np.add.at(counts[1][level], v_, np.where(one, 0, a.size[level][u_]))
-            links.append(np.stack([u_, v_])[:, ~one])
+            forest.join(u_[~one], base + v_[~one])
             keep.append(np.stack([u, v])[:, alive])
         return tuple(np.concatenate(keep, axis=1))
 
@@ -139,14 +160,15 @@ def close_pairs(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray
             pairs.append(np.stack(settle(level + 1, left[once], right[once])))
         p, q = np.concatenate(pairs, axis=1)
 
-    totals, joined = [], np.concatenate(links, axis=1)
-    joined = [np.stack([a.ids[joined[0]], b.ids[joined[1]]])]
-    for tree, n in ((a, counts[0]), (b, counts[1])):
+    totals = []
+    for tree, n, first in ((a, counts[0], 0), (b, counts[1], base)):
         each = np.stack([n[k][tree.owner[k]] for k in range(last + 1)])
         totals.append(each.sum(0))
         k, i = np.nonzero((each > 0) & (tree.owner != np.arange(len(tree.x))))  # members of nodes that link as a whole
-        joined.append(np.stack([tree.ids[i], tree.ids[tree.owner[k, i]]]))
-    return totals[0], totals[1], np.concatenate(joined, axis=1)
+        forest.join(first + i, first + tree.owner[k, i])
+    ids = a.ids if same else np.concatenate([a.ids, b.ids])
+    below = np.flatnonzero(forest.top != np.arange(len(ids)))
+    return totals[0], totals[1], np.stack([ids[below], ids[forest.top[below]]])
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -229,7 +251,8 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         keep = pa.array((counts > 0) | (np.arange(len(ids)) >= len(a.ids) + len(b.ids)))
         return pa.table({"id": ids, "n": counts, "other": other}).filter(keep)
 
-    found = stored(sides.groupBy(task).applyInArrow(compare, "id long, n long, other long"), "links")
+    groups = near.agg(F.sum(F.col("blocks_a") * F.col("blocks_b"))).first()[0] or 1
+    found = stored(in_tasks(sides, int(groups), *task).groupBy(task).applyInArrow(compare, "id long, n long, other long"), "links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     return (rows.select(F.col(key).cast("long").alias("id")).join(counts, "id", "left").join(components, "id", "left")

@@ -23,14 +23,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.common import stored
+from stratus.llm.common import in_tasks, stored
 from stratus.llm.vectors import matrix, usable_vectors
 
 SHARD_ROWS = 8192
 DEGREE = 32
 BEAM = 64
 RELAXED = 1.2  # a neighbour is dropped if a kept one is this many times nearer to it
-QUERY_ROWS = 4096
+QUERY_ROWS = 1 << 14
 INSERT_ROWS = 512
 
 
@@ -170,7 +170,8 @@ def build_index(rows: DataFrame, key: str, vector: str, most: int = 20) -> DataF
         return table.append_column("place", pa.array(np.arange(len(x)))).append_column("near", pa.array(list(graph.astype(np.int32)), pa.list_(pa.int32())))
 
     dealt = vectors.join(sizes, "length").withColumns({"shard": F.pmod(F.xxhash64("id"), "shards"), "most": F.lit(most)})
-    return stored(dealt.groupBy("length", "shard").applyInArrow(
+    shards = int(sizes.agg(F.sum("shards")).first()[0] or 1)
+    return stored(in_tasks(dealt, shards, "length", "shard").groupBy("length", "shard").applyInArrow(
         link, "length int, vector array<double>, ids array<long>, id long, shards long, longest double, shard long, most int, place long, near array<int>"), "graph")
 
 
@@ -225,6 +226,8 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, k: int
         return pa.concat_tables(out)
 
     task = ["length", "shard", "block"]
-    found = shelves.groupBy(task).cogroup(asked.select(*task, "id", "vector").groupBy(task)).applyInArrow(walk, "query_id long, id long, score double")
+    groups = blocks * int(shards.agg(F.sum("shards")).first()[0] or 1)
+    shelves, asked = in_tasks(shelves, groups, *task), in_tasks(asked.select(*task, "id", "vector"), groups, *task)
+    found = shelves.groupBy(task).cogroup(asked.groupBy(task)).applyInArrow(walk, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

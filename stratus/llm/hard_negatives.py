@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.common import stored
+from stratus.llm.common import in_tasks, stored
 from stratus.llm.vectors import finite, matrix, scaled
 
 SHELF_ROWS = 1 << 13
@@ -98,10 +98,10 @@ def _searched(rows: DataFrame, anchors: DataFrame, same: bool, k: int, percent:
     """(anchor, positive, positive_score, id, score) of the best rows of each shelf for every anchor and positive."""
     shelves, blocks = (max(1, -(-df.count() // n)) for df, n in ((rows, SHELF_ROWS), (anchors, ANCHOR_ROWS)))
     task = ["shelf", "block"]
-    # every shelf meets every block of anchors; a fixed number of partitions keeps small tables from ending up in one task
+    # every shelf meets every block of anchors
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return (df.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
-                .repartition(min(shelves * blocks, 10_000), *task))
+        placed = df.withColumns({own: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
+        return in_tasks(placed, shelves * blocks, *task)
 
     def compare(shelf: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 5]

@@ -5,7 +5,8 @@ parent domain in both directions. From the pages that rules allow, trust
 follows the links; from those that rules block, distrust follows them backwards, to
 hosts that lead there. Both are personalised PageRanks. Each is
 set against the rank that the same walk gives a host when it starts from all pages, so a
-host's share of distrust says how much of its standing comes from blocked pages.
+host's share of distrust says how much of its standing comes from blocked pages. Each host has to
+pass two thresholds: distrust is a good part of its standing, and well above its trust.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.common import unused_name
 from stratus.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +68,7 @@ def host_links(pages: DataFrame, html: str) -> DataFrame:
     # each name above a host's own, down to two labels
     labels = F.split("host", r"\.")
     above = hosts.select(F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.size(labels) - 2, F.lit(0))),
-                                               lambda i: F.struct(F.array_join(F.slice(labels, i + 1, 99), ".").alias("low"), F.array_join(F.slice(labels, i + 2, 99), ".").alias("high")))).alias("x"))
+                                               lambda i: F.struct(F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("low"), F.array_join(F.slice(labels, i + 2, F.size(labels)), ".").alias("high")))).alias("x"))
     above = above.where("x.low != x.high and size(split(x.high, '[.]')) >= 2").select("x.low", "x.high").distinct()
     both = above.select(F.col("low").alias("source"), F.col("high").alias("target")).unionAll(above.select("high", "low"))
     return linked.unionAll(both).where("source != target and source != '' and target != ''").groupBy("source", "target").agg(F.count("*").alias("n"))
@@ -98,21 +100,40 @@ def host_ranks(links: DataFrame, seeds: DataFrame, follow: float = 0.7, toleranc
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", most_distrust: float = 0.5) -> DataFrame:
+def distrusted(trust: Column, distrust: Column, most_distrust: float = 0.7, margin: float = 2.0) -> Column:
+    """Whether a host's distrust is above ``most_distrust`` and above ``margin`` times its trust.
+
+    Both are relative to the average host. With the rules of half the pages hidden, these values blocked a good
+    part of the hosts that the hidden rules block, and none that they allow.
+    """
+    return F.coalesce((distrust > most_distrust) & (distrust > margin * F.coalesce(trust, F.lit(0.0))), F.lit(False))
+
+
+def host_shares(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(host, trust, distrust): each rank as a share of what the same walk gives the host from all pages, 1 being the average."""
+    ranks = cut_lineage(host_ranks(links, seeds))
+    total = ranks.agg(*[F.sum(r).alias(r) for r in RANKS]).first()
+
+    def relative(rank: str, whole: str) -> Column:
+        return F.try_divide(F.col(rank) * (total[whole] or 0.0), F.col(whole) * (total[rank] or 0.0)).alias(rank)
+
+    return ranks.select("host", relative("trust", "reach"), relative("distrust", "lead"))
+
+
+def judge_pages(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", most_distrust: float = 0.7, margin: float = 2.0) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``distrust`` to all pages, replacing columns with these names.
 
-    A rule's verdict stands. Without one, a page is blocked if its host's
-    share of distrust is above ``most_distrust`` and above its share of trust. A
+    A rule's verdict stands. Without one, a page is blocked if its host is :func:`distrusted`. A
     page whose url is null or has no host is allowed.
     """
+    fit, of_host, trust, distrust = (unused_name(pages, c) for c in ("fit", "of_host", "trust_share", "distrust_share"))
+    links = pages.select(url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     named = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-    ruled = named.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
-    seeds = ruled.groupBy("host").agg(F.count("*").alias("pages"), F.count_if(F.col("ruled.verdict") == "allow").alias("allowed"),
-                                      F.count_if(F.col("ruled.verdict") == "block").alias("blocked")).where("host != ''")
-    ranks = host_ranks(host_links(named.select("host", html), html), seeds)
-    shares = ranks.select(F.col("host").alias("known_host"), F.try_divide("trust", "reach").alias("known_trust"), F.try_divide("distrust", "lead").alias("known_distrust"))
-    judged = ruled.join(shares, F.col("host") == F.col("known_host"), "left")
-    bad = (F.col("known_distrust") > most_distrust) & (F.col("known_distrust") > F.coalesce("known_trust", F.lit(0.0)))
-    verdict = F.coalesce("ruled.verdict", F.when(bad, "block").otherwise("allow"))
-    return (judged.withColumns({"rule": F.col("ruled.rule"), "verdict": verdict, "distrust": F.coalesce("known_distrust", F.lit(0.0))})
-            .drop("ruled", "known_host", "known_trust", "known_distrust"))
+    ruled = named.withColumn(fit, longest_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.col(fit)["verdict"]
+    seeds = ruled.groupBy("host").agg(F.count("*").alias("pages"), F.count_if(verdict == "allow").alias("allowed"), F.count_if(verdict == "block").alias("blocked")).where("host != ''")
+    shares = host_shares(host_links(links, "html"), seeds).toDF(of_host, trust, distrust)
+    judged = ruled.join(shares, F.col("host") == F.col(of_host), "left")
+    bad = distrusted(F.col(trust), F.col(distrust), most_distrust, margin)
+    return (judged.withColumns({"rule": F.col(fit)["rule"], "verdict": F.coalesce(verdict, F.when(bad, "block").otherwise("allow")),
+                                "distrust": F.coalesce(distrust, F.lit(0.0))}).drop(fit, of_host, trust, distrust))

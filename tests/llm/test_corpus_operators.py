@@ -221,3 +221,52 @@ def test_odd_texts_and_empty_tables(spark, docs):
     assert quality.score_quality(docs, quality.fit_quality(docs.limit(0), docs, label="score")).where("score = 0.5").count() == docs.count()
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0 and mixing.document_copies(docs.limit(0)).count() == 0
     assert zlib.crc32(b"") == 0 == shard_tree.sharded_documents(docs.where("text is null"), shard_tree.founded(2), shard_tree.founded(2)).first().text_crc32
+
+
+def test_default_thresholds_separate_hosts_whose_rules_are_hidden(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    rows = pages.select("page_id", host_trust.url_host(pages.url).alias("host"), host_trust.url_path(pages.url).alias("path"), "html")
+    rule, hidden = host_trust.longest_rule(F.col("host"), F.col("path"), queries.PAGE_RULES)["verdict"], F.pmod(F.xxhash64("page_id"), F.lit(2)) == 0
+    rows = rows.withColumns({"rule": rule, "hidden": hidden})
+    seeds = rows.where("host != ''").groupBy("host").agg(F.count("*").alias("pages"), F.count_if(F.expr("not hidden and rule = 'allow'")).alias("allowed"),
+                                                         F.count_if(F.expr("not hidden and rule = 'block'")).alias("blocked"))
+    shares = host_trust.host_shares(host_trust.host_links(rows.select("host", "html"), "html"), seeds)
+    bad = host_trust.distrusted(F.col("trust"), F.col("distrust"))
+    found = {r.rule: r.share for r in rows.where("hidden and rule is not null").join(shares, "host").groupBy("rule").agg(F.avg(bad.cast("int")).alias("share")).collect()}
+    assert found["block"] > 0.1 and found["block"] > 5 * found["allow"], found
+    judged = queries.page_verdicts(spark, f"{data_root}/sf0.1").where("rule is null").groupBy("verdict").count().collect()
+    assert {r.verdict for r in judged} == {"allow", "block"}, judged
+
+
+def test_ranks_equal_a_dense_walk(spark):
+    rng = np.random.default_rng(1)
+    links = [(f"h{a}", f"h{b}", int(rng.integers(1, 5))) for a in range(12) for b in range(12) if a != b and rng.random() < 0.25]
+    seeds = [(f"h{i}", int(rng.integers(3, 9)), i % 3, (i + 1) % 2) for i in range(12)]
+    found = {r.host: r for r in host_trust.host_ranks(spark.createDataFrame(links, "source string, target string, n long"),
+                                                      spark.createDataFrame(seeds, "host string, pages long, allowed long, blocked long"), tolerance=1e-6).collect()}
+    n = np.zeros((12, 12))
+    for a, b, k in links:
+        n[int(a[1:]), int(b[1:])] = k
+    ahead, back = (m / np.maximum(m.sum(1, keepdims=True), 1) for m in (n, n.T))
+    for rank, walk, column in (("trust", ahead, 2), ("reach", ahead, 1), ("distrust", back, 3), ("lead", back, 1)):
+        start = np.array([s[column] for s in seeds]) * 0.3
+        want = np.linalg.solve(np.eye(12) - 0.7 * walk.T, start)
+        assert np.allclose([found[f"h{i}"][rank] for i in range(12)], want, atol=1e-4)
+
+
+def test_deep_hosts_and_clashing_columns(spark):
+    deep = ".".join(f"l{i}" for i in range(122)) + ".org"
+    rows = spark.createDataFrame([(1, f"http://{deep}/", "", "own", "own", "own")], "page_id int, url string, html string, known_host string, ruled string, fit string")
+    links = host_trust.host_links(rows.select(host_trust.url_host(rows.url).alias("host"), "html"), "html").where(F.col("source") == deep).collect()
+    assert [r.target for r in links] == [deep.split(".", 1)[1]]
+    r = host_trust.judge_pages(rows, queries.PAGE_RULES).first()
+    assert (r.known_host, r.ruled, r.fit, r.verdict) == ("own", "own", "own", "allow")
+
+
+def test_a_crowd_of_close_vectors_gives_few_pairs():
+    x = np.random.default_rng(5).standard_normal((600, 8)) * 0.16 + np.eye(8)[0] * 2  # many cosines lie around the threshold
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    tree = cover_tree.Tree(np.arange(600), u, cover_tree.nested_levels(u))
+    n_a, n_b, pairs = cover_tree.close_pairs(tree, tree, 0.95)
+    near = u @ u.T >= 0.95
+    assert np.array_equal(n_a + n_b, near.sum(1) - 1) and near.sum() > 20_000 and pairs.shape[1] < 600
