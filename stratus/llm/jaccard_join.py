@@ -146,6 +146,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int,
             own = shingle_set(y or b"", words)
             common = len(held) + len(own) - len(np.union1d(held, own))
             out.append(100 * common >= percent * (len(held) + len(own) - common) > 0)
+        spare_memory()
         return pa.array(out, pa.bool_())
 
     return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
