@@ -161,7 +161,7 @@ def fill_missing_months(profiles: DataFrame) -> DataFrame:
 
     Temperatures are the usual ones of the month, moved by how much warmer the station is in
     the months it has; precipitation is scaled by how much wetter it is. ``n_months`` counts months
-    with a temperature; stations without any are left out.
+    with a temperature; a station without any has the usual ones, and 0 here.
     """
     usual = profiles.agg(*[F.avg(c).alias(c) for c in TEMPERATURES + PRECIPITATION]).first().asDict()
     for columns in (TEMPERATURES, PRECIPITATION):
@@ -172,10 +172,10 @@ def fill_missing_months(profiles: DataFrame) -> DataFrame:
         return sum((F.when(F.col(c).isNotNull(), value(c)).otherwise(0.0) for c in columns), F.lit(0.0))
 
     months = total(TEMPERATURES, lambda c: F.lit(1.0))
-    warmer = total(TEMPERATURES, lambda c: F.col(c) - usual[c]) / months
+    warmer = total(TEMPERATURES, lambda c: F.col(c) - usual[c]) / F.greatest(months, F.lit(1.0))
     expected = total(PRECIPITATION, lambda c: F.lit(usual[c]))
     wetter = F.when(expected > 0, total(PRECIPITATION, F.col) / expected).otherwise(1.0)
-    return profiles.where(months > 0).select(
+    return profiles.select(
         "station_id", *[F.coalesce(c, F.lit(usual[c]) + warmer).alias(c) for c in TEMPERATURES],
         *[F.coalesce(c, F.lit(usual[c]) * wetter).alias(c) for c in PRECIPITATION], months.cast("int").alias("n_months"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.models import weather_models as wm
+from stratus.models import forecast, weather_models as wm
 from stratus.plans.etl import clean_hourly_series
 from stratus.sources.tables import read_table
 
@@ -31,3 +31,8 @@ def reading_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_climate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Climate types of stations from their monthly temperature and precipitation normals."""
     return wm.station_climate_clusters(_series(spark, base_dir))
+
+
+def forecast_next_day_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Temperatures from 2020 on beside what was forecast for them a day ahead."""
+    return forecast.forecast_next_day(_series(spark, base_dir), read_table(spark, base_dir, "station_meta"))

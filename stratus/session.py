@@ -72,7 +72,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_parallelism(spark: SparkSession) -> int:
-    """Partition count for shuffles that feed partitioned file writes.
+    """Least partition count for shuffles that feed partitioned file writes.
 
     An explicit count keeps adaptive execution from merging the shuffle into
     very few tasks, which would make a few tasks write every folder.

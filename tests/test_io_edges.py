@@ -111,3 +111,12 @@ def test_landing_files_are_read_line_by_line(spark, scratch_dir):
     assert all(r["path"].endswith("weather_2024-01-01_2024-01-02.json") for r in rows)
     keys = {r[0] for r in lines.select(landing.station_from_path("path")).collect()}
     assert keys == {"AB12C"}
+
+
+def test_partitioned_writes_get_more_tasks_as_rows_grow(spark):
+    rows = _batch(spark, "A", 900).unionByName(_batch(spark, "B", 100, 1000))
+    few, many = (landing.cluster_for_write(rows, ["batch"], ["rec_id"], task_rows=n) for n in (10_000, 50))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert few.rdd.getNumPartitions() <= width < many.rdd.getNumPartitions() <= 20 and many.count() == 1000
+    # the large folder is shared among tasks
+    assert max(r["count"] for r in many.groupBy(F.spark_partition_id()).count().collect()) < 200

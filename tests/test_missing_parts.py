@@ -13,7 +13,9 @@ def test_missing_months_follow_the_seasonal_shape(spark):
     rows = [("FULL", *warm, *wet), ("HALF", *half, *[2 * x if m < 6 else None for m, x in enumerate(wet)]), ("NONE", *[None] * 24)]
     columns = ", ".join(f"{c} double" for c in TEMPERATURES + PRECIPITATION)
     found = {r.station_id: r for r in fill_missing_months(spark.createDataFrame(rows, f"station_id string, {columns}")).collect()}
-    assert set(found) == {"FULL", "HALF"} and (found["FULL"].n_months, found["HALF"].n_months) == (12, 6)
+    assert {s: r.n_months for s, r in found.items()} == {"FULL": 12, "HALF": 6, "NONE": 0}
+    usual = [(x + y) / 2 if y is not None else x for x, y in zip(warm, half)]
+    assert [found["NONE"][c] for c in TEMPERATURES] == pytest.approx(usual)
     assert [found["FULL"][c] for c in TEMPERATURES + PRECIPITATION] == warm + wet
     # the usual first half lies between both stations, 2 degrees and a third of the rain below this one
     assert [found["HALF"][c] for c in TEMPERATURES[6:]] == pytest.approx([x + 2 for x in warm[6:]])
