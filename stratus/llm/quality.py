@@ -1,8 +1,9 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-The terms of a text are pairs of neighbouring character classes (kinds of
-letters, digits, blanks, single punctuation marks) and words said twice in a
-row, so the space describes how a text is written in any language. A truncated
+The terms of a text are its words, hashed to a fixed number of places, pairs of neighbouring
+character classes (kinds of letters, digits, blanks, single punctuation marks)
+and words said twice in a row. So the space describes both what a text says and how
+it is written, in any language. A truncated
 singular value decomposition of the labelled sample gives the latent vectors.
 Each document meets all labelled vectors in blocks of exact cosine
 products; its nearest neighbours vote with weights that rise with similarity.
@@ -25,7 +26,10 @@ NEIGHBOURS = 15
 SHARPNESS = 8
 BLOCK_ROWS = 256
 CLASSES = 64
-TERMS = CLASSES * CLASSES + 1
+STYLE_TERMS = CLASSES * CLASSES + 1
+WORD_TERMS = 4096
+TERMS = STYLE_TERMS + WORD_TERMS
+WORD_SHARE = 0.5  # length of the part for words, where the part for style has length 1
 SLICE_CHARS = 1 << 20
 
 
@@ -49,15 +53,47 @@ def _classes() -> np.ndarray:
     return np.array([one(i) for i in range(0x110000)], np.int64)
 
 
+@cache
+def _lower_case() -> np.ndarray:
+    return np.array([ord(chr(i).lower()[0]) for i in range(0x110000)], np.uint32)
+
+
+def _word_places(codes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Hashed place of each run of letters, whatever its case."""
+    edges = np.flatnonzero(np.diff(letters, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts
+    at = np.arange(len(codes)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(codes)]])))
+    mixed = np.where(letters, (_lower_case()[codes] + np.uint64(1)) * (at.astype(np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+    mixed ^= mixed >> np.uint64(29)
+    return ((np.add.reduceat(mixed, starts) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(40)).astype(np.int64) % WORD_TERMS
+
+
+def _slices(text: str) -> Iterator[tuple[int, int]]:
+    """Parts of a long text that end after a space; a word longer than a whole part counts as several."""
+    start = 0
+    while start < len(text):
+        end = start + SLICE_CHARS
+        if end < len(text):
+            end = text.rfind(" ", start, end) + 1 or end
+        yield start, end
+        start = end
+
+
 def term_counts(text: str) -> np.ndarray:
     """Counts of the terms of a whole text."""
     out = np.zeros(TERMS)
-    for start in range(0, len(text), SLICE_CHARS):
-        part = text[start:start + SLICE_CHARS + 1]  # one character more: pairs across slices count too
-        x = _classes()[np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        out[:-1] += np.bincount(x[:-1] * CLASSES + x[1:], minlength=TERMS - 1)
-        words = part.split()
-        out[-1] += sum(map(str.__eq__, words, words[1:]))
+    last = [""]
+    for start, end in _slices(text):
+        codes = np.frombuffer(text[start:end + 1].encode("utf-32-le", "surrogatepass"), np.uint32)  # one character more: pairs across parts count too
+        x = _classes()[codes]
+        out[:STYLE_TERMS - 1] += np.bincount(x[:-1] * CLASSES + x[1:], minlength=STYLE_TERMS - 1)
+        codes, x = codes[:end - start], x[:end - start]
+        out[STYLE_TERMS:] += np.bincount(_word_places(codes, (x == 1) | (x == 2)), minlength=WORD_TERMS)
+        words = last + text[start:end].split()
+        out[STYLE_TERMS - 1] += sum(map(str.__eq__, words, words[1:]))
+        last = words[-1:]
     return out
 
 
@@ -65,6 +101,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unit vectors of weighted terms, in which style and words have fixed shares."""
+    x = np.log1p(counts)
+    x *= weights
+    for part, length in ((x[:, :STYLE_TERMS], 1), (x[:, STYLE_TERMS:], WORD_SHARE)):
+        part *= length / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-12)
+    return _unit(x)
+
+
 @dataclass(frozen=True)
 class NeighbourVote:
     """Term weights, projection to latent vectors, and the labelled vectors with their labels."""
@@ -79,7 +124,7 @@ class NeighbourVote:
         used = counts.any(0)  # most pairs of classes never occur, and the others alone need a place in the decomposition
         weights = np.zeros(counts.shape[1], np.float32)
         weights[used] = np.log((len(counts) + 1) / ((counts[:, used] > 0).sum(0) + 1)) + 0.1
-        x = _unit(np.log1p(counts[:, used]) * weights[used])
+        x = _weighted(counts, weights)[:, used]
         # range finder: a few power iterations from a fixed start give the leading singular vectors
         y = x @ np.random.default_rng(0).standard_normal((x.shape[1], LATENT_SIZE + 16), np.float32)
         for _ in range(4):
@@ -93,7 +138,7 @@ class NeighbourVote:
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of similarity-weighted votes for label 1; without any similar neighbour, the share of label 1."""
-        z = _unit(_unit(np.log1p(counts) * self.weights) @ self.projection)
+        z = _unit(_weighted(counts, self.weights) @ self.projection)
         similar = np.maximum(z @ self.vectors.T, 0)
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
