@@ -21,21 +21,32 @@ BUCKET_ROWS = 5_000
 WEIGHTS = (5, 2, 1)
 
 
-def quotas(sizes: list[float], weights: list[float], total: float, most: float = MAX_COPIES) -> list[float]:
-    """Share ``total`` by weight; what exceeds ``most`` times a source's size goes to the others by weight."""
-    out = [0.0] * len(sizes)
-    open_ = {i for i, w in enumerate(weights) if w > 0}
-    left = total
-    while open_:
-        share = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if share * weights[i] >= most * sizes[i]}
-        for i in full or open_:
-            out[i] = float(most * sizes[i]) if full else share * weights[i]
-        if not full:
-            break
-        left -= sum(out[i] for i in full)
-        open_ -= full
-    return out
+def source_targets(patterns: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
+    """(source, source_size, shared, target) of every source in ``patterns`` (m: its sources, n: its size).
+
+    Sources in code point order, null last, weigh ``weights`` in turn and share the size of all patterns;
+    what exceeds ``most`` times a source's size goes to the others by weight. ``shared`` tells
+    whether a pattern has the source and others too.
+    """
+    sources = (patterns.select("n", F.explode("m").alias("source"), (F.size("m") > 1).alias("shared"))
+               .groupBy("source").agg(F.sum("n").alias("source_size"), F.max("shared").alias("shared")))
+    order = F.col("source").isNull(), F.col("source")
+    ranged = stored(sources.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "sources")
+    # a source's place is its place in its range after the sizes of the ranges before, of which there are few
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("part").agg(F.count("*").alias("rows")).select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    weight = F.array(*[F.lit(float(w)) for w in weights])[(place % len(weights)).cast("int")]
+    weighed = stored(ranged.join(F.broadcast(starts), "part").withColumn("weight", weight).drop("part", "start"), "weighed")
+
+    total = patterns.agg(F.sum("n")).first()[0] or 0
+    level, last = 0.0, None  # size for each unit of weight; it rises as sources reach their limit, until no further one does
+    full = F.col("source_size") * most
+    while level != last:
+        closed = full <= F.lit(level) * F.col("weight")
+        sums = weighed.agg(F.sum(F.when(closed, full)).alias("closed"), F.sum(F.when(~closed, F.col("weight"))).alias("open")).first()
+        level, last = (total - (sums.closed or 0)) / sums.open if sums.open else level, level
+    return weighed.withColumn("target", F.least(full.cast("double"), F.lit(level) * F.col("weight"))).drop("weight")
 
 
 def route(patterns: list[tuple[float, list[int]]], targets: list[float], most: int = MAX_COPIES) -> list[float]:
@@ -116,10 +127,10 @@ def _ends(rows: DataFrame, amounts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """What to take: a row for each pattern in ``ends``; size and target of each source."""
+    """What to take: a row for each pattern in ``ends``; (source, source_size, target) in ``sources``."""
 
     ends: DataFrame
-    sources: dict[str | None, tuple[int, float]]
+    sources: DataFrame
     seed: int
 
     def copies(self, docs: DataFrame, members: Column, size: Column, key: str, name: str = "copies") -> DataFrame:
@@ -147,20 +158,25 @@ def plan_mix(sized: DataFrame, members: str = "members", size: str = "size", key
     """Plan copies of documents so that every source comes near its target.
 
     ``members`` is the array of sources a document belongs to (null is a source
-    too). Sources in code point order, null last, weigh ``weights`` in turn and
-    share the size of all documents. Documents with equal keys and sizes are
-    taken alike, so reruns agree. The driver holds a row for each distinct
-    pattern. ``sized`` is read several times, so give stored rows.
+    too). Targets are those of :func:`source_targets`. Documents with equal keys and sizes are
+    taken alike, so reruns agree. Where no pattern has further sources beside a source,
+    all flow to it comes from its own pattern and is its target. The driver routes the rest: it
+    holds a row for each pattern that has a source which others share. ``sized`` is read several times, so give stored rows.
     """
     rows = sized.select(_pattern(F.col(members)).alias("pattern"), F.array_distinct(members).alias("m"), F.col(size).cast("long").alias("size"), _draw(key, seed).alias("draw"))
-    found = rows.groupBy("pattern").agg(F.first("m").alias("m"), F.sum("size").alias("n")).orderBy("pattern").collect()
-    names = sorted({s for r in found for s in r.m}, key=lambda s: (s is None, s or ""))
-    place = {s: i for i, s in enumerate(names)}
-    sizes = [sum(r.n for r in found if s in r.m) for s in names]
-    targets = quotas(sizes, [weights[i % len(weights)] for i in range(len(names))], sum(r.n for r in found))
-    amounts = route([(float(r.n), [place[s] for s in r.m]) for r in found], targets)
-    table = sized.sparkSession.createDataFrame([(r.pattern, float(r.n), a) for r, a in zip(found, amounts)], "pattern string, whole double, amount double")
-    return Mix(stored(_ends(rows.drop("m"), table), "mix"), {s: (n, t) for s, n, t in zip(names, sizes, targets)}, seed)
+    patterns = stored(rows.groupBy("pattern").agg(F.first("m").alias("m"), F.sum("size").alias("n")), "patterns")
+    sources = stored(source_targets(patterns, weights), "targets")
+    whole = F.col("n").cast("double").alias("whole")
+    amounts = (patterns.where(F.size("m") == 1).join(sources.where("not shared"), F.col("m")[0].eqNullSafe(F.col("source")))
+               .select("pattern", whole, F.col("target").alias("amount")))
+    shared = {r.source: r.target for r in sources.where("shared").orderBy("source").collect()}
+    if shared:
+        place = {s: i for i, s in enumerate(shared)}
+        joined = patterns.select("pattern", "m", "n", F.explode("m").alias("s")).join(sources.where("shared"), F.col("s").eqNullSafe(F.col("source")))
+        found = joined.select("pattern", "m", "n").distinct().orderBy("pattern").collect()
+        routed = route([(float(r.n), [place[s] for s in r.m]) for r in found], list(shared.values()))
+        amounts = amounts.unionByName(sized.sparkSession.createDataFrame([(r.pattern, float(r.n), a) for r, a in zip(found, routed)], "pattern string, whole double, amount double"))
+    return Mix(stored(_ends(rows.drop("m"), stored(amounts, "amounts")), "mix"), sources.drop("shared"), seed)
 
 
 def word_count(text: str) -> Column:
@@ -173,9 +189,8 @@ def document_copies(docs: DataFrame, text: str = "text", source: str = "source",
     sized = stored(docs.select(F.col(key), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "sized")
     sized = sized.withColumn("members", F.array("source"))
     mix = plan_mix(sized, key=key, seed=seed)
-    table = docs.sparkSession.createDataFrame([(s, n, t) for s, (n, t) in mix.sources.items()], "name string, source_size long, target double")
     copied = mix.copies(sized, F.col("members"), F.col("size"), key).drop("members")
-    return copied.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    return copied.join(mix.sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", seed: int = 0) -> DataFrame:

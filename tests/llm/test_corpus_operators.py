@@ -125,8 +125,10 @@ def test_shards_follow_their_law(spark, docs):
     assert len(many) == 24 and all(800 < r["count"] < 1200 for r in many)
 
 
-def test_quotas_and_flow():
-    assert mixing.quotas([100, 100, 1], [5, 2, 1], 201) == pytest.approx([198 * 5 / 7, 198 * 2 / 7, 3])
+def test_quotas_and_flow(spark):
+    patterns = spark.createDataFrame([(["a"], 100), (["b"], 100), ([None], 1)], "m array<string>, n long")
+    found = {r.source: r.target for r in mixing.source_targets(patterns).collect()}
+    assert [found[s] for s in ("a", "b", None)] == pytest.approx([198 * 5 / 7, 198 * 2 / 7, 3])
     # the pattern in both sources goes where only it can help, so nothing is taken twice
     assert mixing.route([(10.0, [0]), (10.0, [0, 1])], [10.0, 10.0]) == pytest.approx([10, 10])
     assert mixing.route([(10.0, [0]), (5.0, [1])], [5.0, 15.0]) == pytest.approx([5, 15])
