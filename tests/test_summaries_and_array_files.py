@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus.functions.fields import RAW_FIELDS
 from stratus.plans import summaries
 from stratus.plans.landing import ingest_array_files
+from stratus.sources.landing import read_array_files
 from stratus.sources.partitions import PartTable
 
 
@@ -50,3 +51,17 @@ def test_array_files_over_many_lines(spark, scratch_dir):
     nothing = ingest_array_files(spark, [f"{scratch_dir}/empty.json", f"{scratch_dir}/absent"], stations, f"{scratch_dir}/nothing")
     assert nothing.isEmpty() and not os.path.exists(f"{scratch_dir}/nothing")
     assert ingest_array_files(spark, [f"{scratch_dir}/absent"], stations, f"{scratch_dir}/nothing").isEmpty()
+
+
+def test_array_files_are_read_once_whatever_their_numbers(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many.json")
+    with open(path, "w", encoding="utf-8-sig") as f:  # starts with a byte order mark
+        f.write('[{"rec_id": 1, "time": "é", "temp": 1.5}]')
+    assert [(r.rec_id, r.time, r.temp, r.corrupt_record) for r in read_array_files(spark, [path]).collect()] == [(1, "é", "1.5", None)]
+    with open(path, "w") as f:
+        f.write("[" + ",\n".join(f'{{"rec_id": {i}, "temp": {i}.5, "pres": 1000.25, "coco": 3}}' for i in range(2000)) + "]")
+    files = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = files.getLong("bytesRead")
+    rows = read_array_files(spark, [path]).selectExpr("count(*) n", "sum(temp) t", "min(pres) p").first()
+    assert (rows.n, rows.t, rows.p) == (2000, 2000000.0, "1000.25")
+    assert files.getLong("bytesRead") - before < 5 * os.path.getsize(path)
