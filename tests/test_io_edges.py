@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.fields import RAW_FIELDS
 from stratus.operators.landing_checks import column_report, schema_drift
+from stratus.plans import serve
 from stratus.plans.etl import run_weather_etl
 from stratus.sources import landing
 from stratus.sources.sink import append_documents, read_documents
@@ -70,6 +71,16 @@ def test_batches_replace_only_themselves_and_write_nulls(spark, scratch_dir):
     assert not os.path.exists(f"{path}/batch=C")
 
 
+def test_first_landing_is_one_plain_write(spark, scratch_dir):
+    path = f"{scratch_dir}/landing"
+    recs = _batch(spark, "A", 3).selectExpr("batch req_batch", "station_id req_station", "rec_id", *RAW_FIELDS)
+    assert serve.land_batches(recs, path) is True
+    assert os.path.exists(f"{path}/_SUCCESS")  # the mark of a write that didn't exchange folders one by one
+    assert serve.land_batches(recs.where("rec_id = 1").withColumn("req_station", F.lit("S2")), path) is True
+    assert {tuple(r) for r in serve.landed_batches(spark, path).collect()} == {("A", "S1", 3), ("A", "S2", 1)}
+    assert serve.land_batches(recs.where("rec_id < 0"), f"{scratch_dir}/none") is False and not os.path.exists(f"{scratch_dir}/none")
+
+
 def test_sink_appends_twice_keeps_nulls_and_skips_empty(spark, scratch_dir):
     sink = f"{scratch_dir}/sink"
     docs = spark.createDataFrame([("2024-01-01T00:00:00.000", 82, "Oslo"), ("2024-01-01T01:00:00.000", None, "Oslo")],
