@@ -101,8 +101,9 @@ def impute_missing_temperature(series: DataFrame, stations: DataFrame) -> DataFr
     Features: the station's own neighbouring hours, nearby stations at the
     same hour (inverse-distance mean), dew point, the station's climatology
     for the month and hour, and the calendar. Gradient-boosted trees, trained
-    on all valid hours.
+    on all valid hours. The series feeds several joins, so the columns they need are stored first.
     """
+    series = cut_lineage(series.select("station_id", "obs_time", "temperature", "dewPoint"))
     frame = cut_lineage(_temperature_frame(series, stations))
     model = temperature_model(frame)
     todo = model.transform(frame.where(F.col("temperature").isNull()))

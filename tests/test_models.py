@@ -43,6 +43,24 @@ def test_imputer_beats_climatology_on_held_out_hours(spark, data_root):
     assert rmse < base_err
 
 
+def _counted_series(spark):
+    """Made-up hours of one station, every tenth without temperature, and a counter of rows read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def hour(i):
+        read.add(1)
+        return ("A", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), float(i % 24) if i % 10 else None, 5.0)
+    rows = spark.sparkContext.parallelize(range(200), 2).map(hour)
+    return spark.createDataFrame(rows, "station_id string, obs_time timestamp, temperature double, dewPoint double"), read
+
+
+def test_imputer_reads_the_series_once(spark):
+    series, read = _counted_series(spark)
+    stations = spark.createDataFrame([("A", 0.0, 0.0)], "station_id string, latitude double, longitude double")
+    assert wm.impute_missing_temperature(series, stations).count() == 20
+    assert read.value == 200
+
+
 def test_short_records_keep_their_own_climatology(spark):
     # made-up hours: a warm station with three days, a cool one far away with thirty
     rows = [(s, dt.datetime(2024, 7, d, 12), t, None) for s, days, t in (("warm", 3, 30.0), ("cool", 30, 10.0)) for d in range(1, days + 1)]
