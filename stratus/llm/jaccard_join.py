@@ -32,6 +32,7 @@ LEVEL_BITS = 21  # the table of shingle frequencies has so many address bits
 WINDOW_HASHES = 1 << 21
 PARITY_BITS = 1024
 SHORT_BITS = 256  # parities that rows of the join by shingles carry; they have to divide the others
+LOOK_BACK = 6  # earlier shingles that such a row knows: more of them cost space, fewer let pairs repeat
 
 
 def _text_bytes(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -154,6 +155,21 @@ def _linked(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int,
             .where(similar("text_a", "text_b")).select("a", "b"))
 
 
+def _candidates(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of variants in different parts that share a prefix shingle and may be similar enough.
+
+    A pair counts at the first shingle that its prefixes share, so what follows there bounds how much
+    they have in common. ``before`` holds the last few shingles before a row's own: if these share one, the
+    pair has been met there. Otherwise texts with a common passage would pair once for each of its shingles.
+    """
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    within_reach = F.least(x("size") - x("at"), y("size") - y("at")) >= needed_overlap(x("size"), y("size"), percent)
+    return (apart.where("part != main").alias("x").join(apart.alias("y"), (x("token") == y("token")) & (x("part") != y("part"))
+                                                        & ((x("group") != y("group")) | (x("at") == 0)) & ((y("part") == y("main")) | (x("part") < y("part")))
+                                                        & within_reach & may_be_similar(x, y, percent, SHORT_BITS) & ~F.arrays_overlap(x("before"), y("before")))
+            .select(x("variant").alias("a"), y("variant").alias("b")))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) of every row of ``docs``.
 
@@ -198,13 +214,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     units = tokens.join(parts.select("group", "part").distinct(), "group")
     shares = units.groupBy("token", "part").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("token").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1").select("token", "main")
+    earlier = Window.partitionBy("group", "part").orderBy("at").rowsBetween(-LOOK_BACK, -1)
+    units = units.join(mixed, "token").withColumn("before", F.collect_list("token").over(earlier))
     # expand groups to their members, which carry short parities
-    apart = stored(units.join(mixed, "token").join(parts.withColumn("odd", short_parities(F.col("odd"))), ["group", "part"]), "apart")
-    within_reach = F.least(x("size") - x("at"), y("size") - y("at")) + F.least(x("at"), y("at")) >= needed_overlap(x("size"), y("size"), percent)
-    pairs = (apart.where("part != main").alias("x").join(apart.alias("y"), (x("token") == y("token")) & (x("part") != y("part"))
-                                                          & ((x("group") != y("group")) | (x("at") == 0)) & ((y("part") == y("main")) | (x("part") < y("part"))) & within_reach & may_be_similar(x, y, percent, SHORT_BITS))
-             .select(x("variant").alias("a"), y("variant").alias("b")).distinct())
-    pairs = stored(pairs, "near-pairs")
+    apart = stored(units.join(parts.withColumn("odd", short_parities(F.col("odd"))), ["group", "part"]), "apart")
+    pairs = stored(_candidates(apart, percent).distinct(), "near-pairs")
     pairs = (pairs.join(members.alias("x"), F.col("a") == x("variant")).join(members.alias("y"), F.col("b") == y("variant"))
              .where(may_be_similar(x, y, percent)).select("a", "b"))
     second_links = _linked(stored(pairs, "second-pairs"), docs, key, text, words, percent)

@@ -76,6 +76,15 @@ def test_copies_link_through_a_text_that_no_other_resembles(spark):
     assert {r.id: r.component_id for r in found} == {i: i - i % 3 for i in range(90)}
 
 
+def test_texts_with_a_common_passage_pair_once(spark):
+    """Made-up prefixes: texts 1 to 3 share twenty shingles, text 4 shares the last of these alone."""
+    prefixes = {v: [*range(v * 100, v * 100 + 3), *range(20)] for v in (1, 2, 3)} | {4: [*range(400, 405), 19]}
+    rows = [(v, v, v, 1, 200, [0] * 4, t, at, p[max(0, at - jaccard_join.LOOK_BACK):at]) for v, p in prefixes.items() for at, t in enumerate(p)]
+    apart = spark.createDataFrame(rows, "variant long, group long, part long, main long, size long, odd array<long>, token long, at int, before array<long>")
+    found = jaccard_join._candidates(apart, 80).collect()
+    assert sorted(tuple(sorted(r)) for r in found) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
+
+
 def test_long_texts_hash_as_short_ones(monkeypatch):
     text = _text(random.Random(1), 4000).encode()
     whole = shingle_set(text, 3)
