@@ -37,7 +37,10 @@ def condition_model(series: DataFrame, num_trees: int = 30, max_depth: int = 8,
     Trained on every clean hour whose condition is one of the 27 labels; the
     feature frame is checkpointed once, since training passes over it many times.
     """
-    frame = cut_lineage(_condition_frame(series).where(F.col("weatherCondition").isin(*WEATHER_CONDITIONS)))
+    return _fit_conditions(cut_lineage(_condition_frame(series).where(F.col("weatherCondition").isin(*WEATHER_CONDITIONS))), num_trees, max_depth, seed)
+
+
+def _fit_conditions(frame: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 7):
     feats = [c for c in frame.columns if c.startswith(("f_", "m_"))] + ["month_sin", "month_cos", "hour_sin", "hour_cos"]
     indexer = StringIndexer(inputCol="weatherCondition", outputCol="label", handleInvalid="skip")
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -50,16 +53,25 @@ def condition_model(series: DataFrame, num_trees: int = 30, max_depth: int = 8,
 
 def predict_conditions(model, labels, rows: DataFrame) -> DataFrame:
     """Predicted label and its probability for ``rows`` of the clean series."""
-    scored = model.transform(_condition_frame(rows).withColumn("weatherCondition", F.lit(labels[0])))
+    return _label_frame(model, labels, _condition_frame(rows))
+
+
+def _label_frame(model, labels, frame: DataFrame) -> DataFrame:
+    scored = model.transform(frame.withColumn("weatherCondition", F.lit(labels[0])))
     back = IndexToString(inputCol="prediction", outputCol="predicted_condition", labels=labels).transform(scored)
     return back.select("station_id", "obs_time", "predicted_condition",
                        F.array_max(vector_to_array("probability")).alias("probability"))
 
 
 def predict_weather_condition(series: DataFrame) -> DataFrame:
-    """A condition label for every clean hour whose condition is missing."""
-    model, labels = condition_model(series)
-    return predict_conditions(model, labels, series.where(F.col("weatherCondition").isNull()))
+    """A condition label for every clean hour whose condition is missing.
+
+    Hours to learn from and hours to label are stored together, so the series is computed once.
+    """
+    condition = F.col("weatherCondition")
+    frame = cut_lineage(_condition_frame(series).where(condition.isin(*WEATHER_CONDITIONS) | condition.isNull()))
+    model, labels = _fit_conditions(frame.where(condition.isNotNull()))
+    return _label_frame(model, labels, frame.where(condition.isNull()))
 
 
 # ---------------------------------------------------------------- missing temperatures

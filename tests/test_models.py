@@ -61,6 +61,14 @@ def test_imputer_reads_the_series_once(spark):
     assert read.value == 200
 
 
+def test_conditions_are_learned_and_given_from_one_reading(spark):
+    series, read = _counted_series(spark)
+    others = {c: F.lit(None).cast("double") for c in ("relativeHumidity", "precipitation", "windSpeed", "pressure")}
+    label = F.when(F.col("temperature") > 11, "clear").when(F.col("temperature").isNotNull(), "fog")
+    assert wm.predict_weather_condition(series.withColumns(others | {"weatherCondition": label})).count() == 20
+    assert read.value == 200
+
+
 def test_short_records_keep_their_own_climatology(spark):
     # made-up hours: a warm station with three days, a cool one far away with thirty
     rows = [(s, dt.datetime(2024, 7, d, 12), t, None) for s, days, t in (("warm", 3, 30.0), ("cool", 30, 10.0)) for d in range(1, days + 1)]
