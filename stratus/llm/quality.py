@@ -123,8 +123,10 @@ class NeighbourVote:
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
         used = counts.any(0)  # most pairs of classes never occur, and the others alone need a place in the decomposition
         weights = np.zeros(counts.shape[1], np.float32)
-        weights[used] = np.log((len(counts) + 1) / ((counts[:, used] > 0).sum(0) + 1)) + 0.1
-        x = _weighted(counts, weights)[:, used]
+        weights[used] = np.log((len(counts) + 1) / (np.count_nonzero(counts, axis=0)[used] + 1)) + 0.1
+        x = np.empty((len(counts), int(used.sum())), np.float32)
+        for start in range(0, len(x), BLOCK_ROWS):  # a few rows at a time, since each step of the weighting makes a copy
+            x[start:start + BLOCK_ROWS] = _weighted(counts[start:start + BLOCK_ROWS], weights)[:, used]
         # range finder: a few power iterations from a fixed start give the leading singular vectors
         y = x @ np.random.default_rng(0).standard_normal((x.shape[1], LATENT_SIZE + 16), np.float32)
         for _ in range(4):

@@ -1,6 +1,7 @@
 """Quality scores: plain neighbour votes, texts that differ in wording only, and very long texts. All texts are made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -52,3 +53,13 @@ def test_terms_of_a_long_text_do_not_depend_on_where_it_is_cut(monkeypatch):
     assert not quality.term_counts("").any() and quality.term_counts("a" * 5000).any()
     upper, lower = (quality.term_counts(t)[quality.STYLE_TERMS:] for t in ("SAME Words", "same words"))
     assert np.array_equal(upper, lower) and upper.sum() == 2
+
+
+def test_a_fit_holds_few_copies_of_the_counts():
+    rng = np.random.default_rng(1)
+    counts = rng.integers(0, 2, (2048, quality.TERMS)).astype(np.float32)
+    tracemalloc.start()
+    quality.NeighbourVote.fit(counts, counts[:, 0])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.75 * counts.nbytes
