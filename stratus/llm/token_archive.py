@@ -16,14 +16,16 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.chunk_table import FIRST, ChunkTable
+from stratus.llm.chunk_table import FIRST, joined_ids, plain_texts, text_slices
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 BLOCK_TOKENS = 1 << 19
@@ -44,47 +46,60 @@ def _byte_letters() -> dict[int, str]:
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file that encodes whole texts; strings of added tokens get the ids of these."""
+    """A byte-level tokenizer file that encodes whole texts; strings of added tokens get the ids of these.
 
-    def __init__(self, path: str, kind: str = "<u4"):
+    Words are cut where the tokenizer's own splitting cuts them everywhere, and ids of up to ``limit`` parts are kept.
+    """
+
+    def __init__(self, path: str, kind: str = "<u4", limit: int = 600_000):
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind, self.code = kind, {"<u2": "H", "<u4": "I"}[kind]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.parts: dict[str, bytes] = {"": b""}
-        self.table = ChunkTable(self._words)
+        self.parts, self.limit = {}, limit
 
     def _part(self, part: str) -> bytes:
         """Ids of a string that the tokenizer's own splitting leaves whole."""
-        if part not in self.parts:
-            if len(self.parts) > self.table.limit:
-                self.parts = {"": b""}
+        ids = self.parts.get(part)
+        if ids is None:
             written = part.encode().decode("latin-1").translate(self.letters)
-            self.parts[part] = array(self.code, [t.id for t in self.model.tokenize(written)]).tobytes()
-        return self.parts[part]
+            ids = self.parts[part] = array(self.code, [t.id for t in self.model.tokenize(written)]).tobytes()
+        return ids
 
     def _words(self, words: list[str]) -> list[bytes]:
-        found, rest = {}, []
+        """Ids of marked words."""
+        for part in list(islice(self.parts, len(self.parts) // 2)) if len(self.parts) > self.limit else ():
+            del self.parts[part]
+        found, rest, known = [], [], self.parts.get
         for w in words:
             text = w[1:] if w[:1] == FIRST else w if w[:1] == "\n" else " " + w
-            if m := PLAIN.fullmatch(text):
-                found[w] = self._part(m[1]) + self._part(m[2])
-            elif (m := PLAIN.fullmatch(text[1:])) and text[0] == "\n" and text[1] != " ":
-                found[w] = self._part("\n") + self._part(m[1]) + self._part(m[2])
-            else:
-                rest.append((w, text))
-        found |= zip([w for w, _ in rest], self._whole([t for _, t in rest]))
-        return [found[w] for w in words]
+            ids = known(text)
+            if ids is None:
+                if m := PLAIN.fullmatch(text):
+                    ids = self._part(m[1]) + self._part(m[2]) if m[2] else self._part(text)
+                elif (m := PLAIN.fullmatch(text[1:])) and text[0] == "\n" and text[1] != " ":
+                    ids = self._part("\n") + self._part(m[1]) + (self._part(m[2]) if m[2] else b"")
+                else:
+                    rest.append((len(found), text))
+            found.append(ids)
+        for (at, text), ids in zip(rest, self._whole([text for _, text in rest])):
+            found[at] = self.parts[text] = ids
+        return found
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        ids = None if any(x in text for x in self.added) else self.table.ids(text)
-        return self._whole([text])[0] if ids is None else ids
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as binary; a null text counts as empty."""
+        texts = texts.fill_null("")
+        whole = pc.invert(plain_texts(texts))
+        for x in self.added:
+            whole = pc.or_(whole, pc.match_substring(texts, x))
+        ids = pa.concat_arrays([joined_ids(texts.filter(pc.invert(whole)), self._words),
+                                pa.array(self._whole(texts.filter(whole).to_pylist()), pa.binary())])
+        return ids.take(pa.array(np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))))
 
 
 @cache
@@ -102,7 +117,7 @@ def token_ids(text: Column, path: str, kind: str = "<u4") -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = tokenizer(path, kind)
-        return pa.array([own.encode(t.as_py()) for t in texts], pa.binary())
+        return pa.concat_arrays([own.encode(part) for part in text_slices(texts)] or [pa.array([], pa.binary())])
 
     return encode(text)
 

@@ -5,10 +5,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm import (cover_tree, graph_search, host_trust, jaccard_join, language_id, mixing, piece_codec, quality, queries,
+from stratus.llm import (chunk_table, cover_tree, graph_search, host_trust, jaccard_join, language_id, mixing, piece_codec, quality, queries,
                          shard_tree, token_archive)
 from stratus.llm.shingles import shingle_set
 
@@ -106,6 +107,32 @@ def test_archive_gives_back_the_tokenizer_ids(spark, docs, scratch_dir):
     assert [r.doc_id for r in found] == sorted([r.doc_id for r in found], key=lambda x: (x is not None, x))
 
 
+def test_token_ids_of_many_texts_equal_the_tokenizer(monkeypatch):
+    import tokenizers
+
+    path = token_archive.default_tokenizer()
+    own = tokenizers.Tokenizer.from_file(path)
+    draw = random.Random(2)
+    # made up for this test: words, marks and blanks of all kinds in any order
+    texts = ["", None, "a\n", " a", "one <|endoftext|> two", "it's 'so', (He)\n\"x\"!", "a\x85b", "a\u200bb c", "日本 語\nх"]
+    texts += ["".join(draw.choices("aB é'.,\n\t 1\"日-s ", k=draw.randrange(1, 30))) for _ in range(2000)]
+    monkeypatch.setattr("stratus.llm.chunk_table.SLICE_BYTES", 5000)
+    found = [x for part in chunk_table.text_slices(pa.array(texts)) for x in token_archive.ByteTokenizer(path, limit=50).encode(part).to_pylist()]
+    assert found == [np.array(own.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_texts_share_the_encoding_of_their_words():
+    seen = []
+
+    def encode(words: list[str]) -> list[bytes]:
+        seen.extend(words)
+        return [w.encode() for w in words]
+
+    found = chunk_table.joined_ids(pa.array(["x a b a", "x b\na", "x"]), encode)
+    assert found.to_pylist() == [b"\txaba", b"\txb\na", b"\tx"]
+    assert sorted(seen) == ["\tx", "\na", "a", "b"]
+
+
 def test_byte_code_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(values) + 1):
